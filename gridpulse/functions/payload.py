@@ -4,11 +4,16 @@ A payload is parsed once into a VARIANT value; the type recorded for each
 field then tells an integer from a decimal, a number from a quoted number
 and a JSON null from an absent field, which a lenient JSON reader would
 blur.  The rules are driven by the explicit payload schema.
+
+Decoding runs as separate projections (text, parsed value, field types,
+typed fields).  The optimizer keeps a projection apart when an expensive
+column feeds several later expressions, so each payload is parsed once
+instead of once per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,40 +37,43 @@ def parse_payload(text: Column) -> Column:
     """A VARIANT when ``text`` is one complete JSON object, else null."""
     parsed = F.try_parse_json(text)
     whole_object = text.startswith("{") & text.endswith("}")
-    return F.when(whole_object & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-
-
-def field_type(payload: Column, name: str) -> Column:
-    """The variant type name of a payload field; null when the field is absent."""
-    return F.schema_of_variant(F.variant_get(payload, f"$.{name}", "variant"))
+    return F.when(whole_object, parsed)
 
 
-def _typed_field(payload: Column, field: T.StructField) -> Column:
-    kind = field_type(payload, field.name)
-    target = field.dataType.simpleString()
-    if isinstance(field.dataType, T.StringType):
+def _type_ok(kind: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
         ok = kind == F.lit("STRING")
-    elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
+    elif isinstance(data_type, (T.IntegerType, T.LongType)):
         ok = kind.isin(INTEGRAL_TYPES)
     else:
         ok = kind.rlike(NUMBER_PATTERN)
-    return F.when(ok, F.try_variant_get(payload, f"$.{field.name}", target))
+    return F.coalesce(ok, F.lit(False))
 
 
-def decode_payload(value: Column) -> Column:
-    """A struct of ``reason`` plus the typed payload fields.
+def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``reason`` (null for a decodable payload) and the typed payload
+    fields prefixed ``p_``.
 
-    ``reason`` is null for a decodable payload: a JSON object with an integer
-    ``id`` and a numeric ``powerConsumptionDiff``.  Attributes of the wrong
-    type, or absent, decode to null.
+    A payload is decodable when it is a JSON object with an integer ``id``
+    and a numeric ``powerConsumptionDiff``.  Attributes of the wrong type,
+    or absent, decode to null.
     """
-    text = payload_text(value)
-    payload = parse_payload(text)
-    id_ok = field_type(payload, "id").isin(INTEGRAL_TYPES)
-    reading_ok = field_type(payload, "powerConsumptionDiff").rlike(NUMBER_PATTERN)
-    reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(payload.isNull(), F.lit("not_json"))
-              .when(~F.coalesce(id_ok, F.lit(False)), F.lit("bad_id"))
-              .when(~F.coalesce(reading_ok, F.lit(False)), F.lit("bad_reading")))
-    fields = [_typed_field(payload, f).alias(f.name) for f in schemas.PAYLOAD.fields]
-    return F.struct(reason.alias("reason"), *fields)
+    keep = df.columns
+    fields = schemas.PAYLOAD.fields
+    staged = df.select(*keep, payload_text(F.col(value)).alias("_text"))
+    staged = staged.select(*keep, parse_payload(F.col("_text")).alias("_v"))
+    staged = staged.select(
+        *keep, "_v",
+        F.schema_of_variant("_v").startswith("OBJECT").alias("_obj"),
+        *[F.schema_of_variant(F.variant_get("_v", f"$.{f.name}", "variant")).alias(f"_t_{f.name}")
+          for f in fields])
+    ok = {f.name: _type_ok(F.col(f"_t_{f.name}"), f.dataType) for f in fields}
+    is_object = F.coalesce(F.col("_obj"), F.lit(False))
+    reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
+              .when(~is_object, F.lit("not_json"))
+              .when(~ok["id"], F.lit("bad_id"))
+              .when(~ok["powerConsumptionDiff"], F.lit("bad_reading")))
+    typed = [F.when(is_object & ok[f.name],
+                    F.try_variant_get("_v", f"$.{f.name}", f.dataType.simpleString())).alias(f"p_{f.name}")
+             for f in fields]
+    return staged.select(*keep, reason.alias("reason"), *typed)

@@ -27,8 +27,12 @@ def to_micros(duration) -> int:
 
 
 def interval_string(duration) -> str:
-    """A Spark interval string such as ``'15000000 microseconds'``."""
-    return f"{to_micros(duration)} microseconds"
+    """A Spark interval string: ``'15 seconds'``, or milliseconds when the
+    duration is not a whole number of seconds."""
+    us = to_micros(duration)
+    if us % 1_000_000 == 0:
+        return f"{us // 1_000_000} seconds"
+    return f"{us // 1000} milliseconds"
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -21,15 +21,15 @@ def _report(counts: DataFrame, rules: list[str], label: str, value: str) -> Data
     return counts.selectExpr(f"stack({len(rules)}, {pairs}) AS ({label}, {value})")
 
 
-def validate_readings(classified: DataFrame, cities: DataFrame) -> DataFrame:
+def validate_readings(identities: DataFrame, cities: DataFrame) -> DataFrame:
     """Plausibility counts over decodable readings: out_of_range, unknown_city
-    and redelivered (copies beyond the first at a reading's identity)."""
-    per_id = (classified.where(F.col("reason").isNull())
-              .groupBy(*schemas.MESSAGE_ID)
-              .agg(F.count(F.lit(1)).alias("rows"), F.first("city_id").alias("city_id"),
-                   F.first("value_kw").alias("value")))
+    and redelivered (copies beyond the first at a reading's identity).
+
+    ``identities`` is one row per message identity with its delivery count
+    (see ``message_identities``)."""
+    ok = identities.where(F.col("reason").isNull()).select("city_id", F.col("value_kw").alias("value"), "rows")
     known = cities.select("city_id", F.lit(True).alias("known"))
-    flagged = per_id.join(known, "city_id", "left")
+    flagged = ok.join(known, "city_id", "left")
     counts = flagged.agg(
         F.coalesce(F.sum(F.when((F.col("value") < 0) | (F.col("value") >= 100), 1)), F.lit(0)).alias("out_of_range"),
         F.coalesce(F.sum(F.when(F.col("known").isNull(), 1)), F.lit(0)).alias("unknown_city"),
@@ -137,13 +137,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
                     (F.col("offset") - F.col("prev_offset") - 1).alias("missing")))
 
 
-def reading_rate(classified: DataFrame) -> DataFrame:
+def reading_rate(identities: DataFrame) -> DataFrame:
     """Per second of message time: distinct messages, decodable ones, and extra copies."""
-    per_id = (classified.groupBy(*schemas.MESSAGE_ID)
-              .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("ts"),
-                   F.max(F.col("reason").isNull().cast("int")).alias("ok")))
-    return (per_id.groupBy(F.date_trunc("second", "ts").alias("second"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum("ok").cast("long").alias("readings"),
+    return (identities.groupBy(F.date_trunc("second", "ts").alias("second"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("reason").isNull(), 1)).alias("readings"),
                  F.sum(F.col("rows") - 1).cast("long").alias("copies")))
 
 

@@ -18,9 +18,9 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 def decode_readings(spark: SparkSession, base: str) -> DataFrame:
     """Typed readings; undecodable messages are written to a quarantine table."""
     use_utc(spark)
-    readings, rejects = msg.decode_with_quarantine(read_messages(spark, base))
-    rejects.write.parquet(new_run_dir(spark, "message_quarantine"))
-    return readings
+    identities = msg.message_identities(read_messages(spark, base))
+    msg.rejects_of(identities).write.parquet(new_run_dir(spark, "message_quarantine"))
+    return msg.readings_of(identities)
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -62,13 +62,13 @@ def enriched_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    classified = msg.classify_messages(read_messages(spark, base))
-    return quality.validate_readings(classified, read_cities(spark, base))
+    identities = msg.message_identities(read_messages(spark, base))
+    return quality.validate_readings(identities, read_cities(spark, base))
 
 
 def reading_rate(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return quality.reading_rate(msg.classify_messages(read_messages(spark, base)))
+    return quality.reading_rate(msg.message_identities(read_messages(spark, base)))
 
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:

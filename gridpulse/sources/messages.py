@@ -12,62 +12,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
-from gridpulse.functions.payload import decode_payload
+from gridpulse.config import spread
+from gridpulse.functions.payload import decode_payloads
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """One row per input row: identity, ts, reason (null when decodable) and
-    the typed reading fields.  Copies are not removed here."""
-    decoded = decode_payload(F.col("value")).alias("d")
-    return messages.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("ts"),
-        F.col("value"),
-        decoded,
-    ).select(
-        "topic", "partition", "offset", "ts", "value",
-        F.col("d.reason").alias("reason"),
-        F.col("d.id").alias("city_id"),
-        F.col("d.powerConsumptionDiff").alias("value_kw"),
-        *[F.col(f"d.{a}").alias(a) for a in schemas.ATTRIBUTES],
+    """One row per input row: identity, ts, reason (null when decodable), the
+    raw payload of undecodable messages only, and the typed reading fields.
+    Copies are not removed here."""
+    base = spread(messages).select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "value")
+    decoded = decode_payloads(base, "value")
+    return decoded.select(
+        "topic", "partition", "offset", "ts", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"),
+        F.col("p_id").alias("city_id"),
+        F.col("p_powerConsumptionDiff").alias("value_kw"),
+        *[F.col(f"p_{a}").alias(a) for a in schemas.ATTRIBUTES],
     )
 
 
-def _readings_of(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
+def message_identities(messages: DataFrame) -> DataFrame:
+    """One row per message identity: its decoding and ``rows``, the number of
+    table rows (deliveries) at that identity.
+
+    The payload is decoded before the shuffle and only undecodable payloads
+    travel with it.  Filters on the decoding are applied above this
+    aggregate, so the decoder runs once per row.
+    """
+    classified = classify_messages(messages)
+    carried = [c for c in classified.columns if c not in schemas.MESSAGE_ID]
+    return (classified.groupBy(*schemas.MESSAGE_ID)
+            .agg(F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in carried]))
+
+
+def readings_of(identities: DataFrame) -> DataFrame:
+    """The decodable identities as typed readings."""
+    return identities.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "ts", "city_id",
         F.col("value_kw").alias("value"), *schemas.ATTRIBUTES)
 
 
+def rejects_of(identities: DataFrame) -> DataFrame:
+    """The undecodable identities with their payload and reason."""
+    return identities.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("raw").alias("value"), "reason")
+
+
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Typed readings, one per distinct message identity with a decodable payload."""
-    return _readings_of(classify_messages(messages)).dropDuplicates(schemas.MESSAGE_ID)
+    return readings_of(message_identities(messages))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become readings, once per identity, with a reason."""
-    return (classify_messages(messages)
-            .where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "value", "reason")
-            .dropDuplicates(schemas.MESSAGE_ID))
-
-
-def decode_with_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one decoding pass over the same input."""
-    classified = classify_messages(messages)
-    readings = _readings_of(classified).dropDuplicates(schemas.MESSAGE_ID)
-    rejects = (classified.where(F.col("reason").isNotNull())
-               .select("topic", "partition", "offset", "value", "reason")
-               .dropDuplicates(schemas.MESSAGE_ID))
-    return readings, rejects
+    return rejects_of(message_identities(messages))
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Number of distinct undecodable messages per reason."""
-    return (classify_messages(messages)
-            .where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason")
-            .dropDuplicates(schemas.MESSAGE_ID)
+    return (message_identities(messages).where(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("messages")))
 
 
