@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.config import new_run_dir, use_utc
-from gridpulse.operators import analytics, documents, lookups, store
+from gridpulse.operators import analytics, documents, lookups, requests, store
 from gridpulse.plans.defaults import busiest_city, newest_window_ms
-from gridpulse.sources.tables import read_cities, read_power_windows, read_window_marks
+from gridpulse.sources.tables import read_api_requests, read_cities, read_power_windows, read_window_marks
 
 
 def _tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -100,3 +100,8 @@ def grid_power_layer(spark: SparkSession, base: str) -> DataFrame:
 def normalised_power(spark: SparkSession, base: str) -> DataFrame:
     snap = lookups.latest_snapshot(*_tables(spark, base))
     return analytics.normalised_power(snap, read_cities(spark, base))
+
+
+def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return requests.parse_api_requests(read_api_requests(spark, base))

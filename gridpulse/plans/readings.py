@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpulse import schemas
+
 from gridpulse.config import new_run_dir, use_utc
 from gridpulse.operators import quality, windows
 from gridpulse.sources import messages as msg
@@ -16,11 +19,17 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed readings; undecodable messages are written to a quarantine table."""
+    """Decodes the messages once into a readings table and a quarantine
+    table of undecodable messages, and returns the readings table."""
     use_utc(spark)
-    identities = msg.message_identities(read_messages(spark, base))
-    msg.rejects_of(identities).write.parquet(new_run_dir(spark, "message_quarantine"))
-    return msg.readings_of(identities)
+    run = new_run_dir(spark, "decoded_messages")
+    identities = msg.message_identities(read_messages(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        msg.readings_of(identities).write.parquet(f"{run}/readings")
+        msg.rejects_of(identities).write.parquet(f"{run}/quarantine")
+    finally:
+        identities.unpersist()
+    return spark.read.schema(schemas.READING).parquet(f"{run}/readings")
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
