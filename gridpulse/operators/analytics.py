@@ -152,3 +152,55 @@ def grid_power_layer(snapshot: DataFrame) -> DataFrame:
     return (placed.groupBy(F.floor("lat").cast("int").alias("cell_lat"),
                            F.floor("lon").cast("int").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("cities"), F.sum("power").alias("power")))
+
+
+def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+    """Groups cities with similar load profiles by k-means.
+
+    Each city is described by its mean, spread, peak and trend of window
+    power, standardised across cities.  Spark's k-means iterates until the
+    centres move less than its tolerance, i.e. until assignments settle.
+    One row per city: its cluster and the features used.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    trend = power_trend(current).select("city_id", F.coalesce("slope", F.lit(0.0)).alias("slope"))
+    stats = city_power_stats(current).select(
+        "city_id", "windows", "mean_power", F.coalesce("stddev_power", F.lit(0.0)).alias("spread"),
+        F.col("max_power").alias("peak_power"))
+    feats = stats.join(trend, "city_id")
+    cols = ["mean_power", "spread", "peak_power", "slope"]
+    assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(feats)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True) \
+        .fit(assembled).transform(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                   predictionCol="cluster").fit(scaled)
+    return model.transform(scaled).select("city_id", F.col("cluster").cast("int").alias("cluster"),
+                                          "windows", *cols)
+
+
+def forecast_city_power(current: DataFrame, history: int = 60, horizon: int = 5,
+                        step_seconds: int = 1) -> DataFrame:
+    """Predicts each city's power for its next ``horizon`` windows.
+
+    A least-squares line is fitted to the city's newest ``history`` rows
+    (time in seconds) and extrapolated from its newest window; with a
+    single row the forecast is that row's power.  One row per city and
+    future window: city_id, timewindow, predicted_power, points.
+    """
+    newest = Window.partitionBy("city_id").orderBy(F.desc("timewindow"))
+    recent = current.select("city_id", "timewindow", "power", F.row_number().over(newest).alias("rank")) \
+        .where(F.col("rank") <= history)
+    x = F.unix_micros("timewindow") / F.lit(1_000_000.0)
+    fit = recent.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("points"), F.regr_slope(F.col("power"), x).alias("slope"),
+        F.avg(x).alias("mx"), F.avg("power").alias("my"), F.max("timewindow").alias("last"))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
+    ahead = fit.select("*", steps)
+    when_ = F.timestamp_micros(F.unix_micros("last") + F.col("k") * F.lit(step_seconds * 1_000_000))
+    t = F.unix_micros(when_) / F.lit(1_000_000.0)
+    predicted = F.when(F.col("slope").isNull(), F.col("my")) \
+        .otherwise(F.col("my") + F.col("slope") * (t - F.col("mx")))
+    return ahead.select("city_id", when_.alias("timewindow"), predicted.alias("predicted_power"),
+                        F.col("points").cast("int").alias("points"))

@@ -52,3 +52,11 @@ def anomalous_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_power_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.approx_power_quantiles(_current(spark, base))
+
+
+def city_load_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.city_load_clusters(_current(spark, base), k=4)
+
+
+def forecast_city_power(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.forecast_city_power(_current(spark, base), history=60, horizon=5)

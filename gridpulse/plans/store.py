@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
-from gridpulse.operators import store
+from gridpulse.operators import store, windows
+from gridpulse.sources import messages as msg
 from gridpulse.sources import window_store
-from gridpulse.sources.tables import read_power_windows, read_window_marks
+from gridpulse.sources.tables import read_cities, read_messages, read_power_windows, read_window_marks
 
 
 def _writes(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +77,23 @@ def compact_series(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "compacted_power_by_time")
     window_store.write_by_time(store.expire_rows(_writes(spark, base)), path)
     return window_store.read_store(spark, path).select(*schemas.STORED_COLUMNS)
+
+
+def backfill_windows(spark: SparkSession, base: str, store_path: str, first, last) -> DataFrame:
+    """Recomputes window rows from the messages of ``base`` for the range
+    ``first..last`` and appends the changed ones to the by-time table at
+    ``store_path``.  Returns the appended rows."""
+    use_utc(spark)
+    recomputed = windows.enriched_windows(msg.decode_readings(read_messages(spark, base)),
+                                          read_cities(spark, base))
+    stored = window_store.read_store(spark, store_path)
+    rows = store.backfill_rows(recomputed, stored, first, last).persist()
+    try:
+        batch = rows.select("batch_id").limit(1).collect()
+        if not batch:
+            return spark.createDataFrame([], schemas.STORED_WINDOW)
+        window_store.write_by_time(rows, store_path)
+        batch_id = batch[0][0]
+    finally:
+        rows.unpersist()
+    return window_store.read_store(spark, store_path).where(F.col("batch_id") == batch_id)
