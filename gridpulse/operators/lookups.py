@@ -54,7 +54,8 @@ def city_history(writes: DataFrame, city_id, limit: int = DEFAULT_LIMIT, as_of=N
     limit = check_limit(limit)
     moment = store._resolve_as_of(as_of, writes)
     key = city_id if not isinstance(city_id, int) else F.lit(city_id)
-    live = store.expire_rows(writes.where(F.col("city_id") == key), moment, ttl)
+    narrow = writes.select("timewindow", "city_id", "power", "written_at", "batch_id")
+    live = store.expire_rows(narrow.where(F.col("city_id") == key), moment, ttl)
     return live.select("timewindow", "power").orderBy(F.desc("timewindow")).limit(limit)
 
 
@@ -66,7 +67,9 @@ def recent_history_all(writes: DataFrame, limit: int = DEFAULT_LIMIT, as_of=None
     map side before the shuffle, so a busy city sends few rows.
     """
     limit = check_limit(limit)
-    live = store.expire_rows(writes, as_of, ttl)
+    moment = store._resolve_as_of(as_of, writes)
+    narrow = writes.select("timewindow", "city_id", "power", "written_at", "batch_id")
+    live = store.expire_rows(narrow, moment, ttl)
     rank = F.row_number().over(Window.partitionBy("city_id").orderBy(F.desc("timewindow")))
     return (live.select("city_id", "timewindow", "power", rank.alias("rank"))
             .where(F.col("rank") <= limit))
@@ -78,7 +81,8 @@ def last_known_state(writes: DataFrame, marks: DataFrame, as_of=None,
     when it is in the marker's window."""
     moment = store._resolve_as_of(as_of, writes, marks)
     marker = store.marker_time(store.current_marker(marks, moment, ttl))
-    live = store.expire_rows(writes, moment, ttl).where(F.col("timewindow") <= marker)
+    narrow = writes.select("timewindow", "city_id", "power", "written_at", "batch_id")
+    live = store.expire_rows(narrow, moment, ttl).where(F.col("timewindow") <= marker)
     newest = live.groupBy("city_id").agg(F.max(F.struct("timewindow", "power")).alias("r"))
     return newest.select("city_id", F.col("r.timewindow").alias("timewindow"),
                          F.col("r.power").alias("power"),

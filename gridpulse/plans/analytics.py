@@ -10,8 +10,11 @@ from gridpulse.sources.tables import read_cities, read_power_windows
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
+    """Current (timewindow, city_id, power) rows; copies at a key are
+    identical, so resolving on these columns alone reads less."""
     use_utc(spark)
-    return store.upsert_by_key(read_power_windows(spark, base))
+    writes = read_power_windows(spark, base).select("timewindow", "city_id", "power", "written_at", "batch_id")
+    return store.upsert_by_key(writes)
 
 
 def power_share_of_total(spark: SparkSession, base: str) -> DataFrame:
