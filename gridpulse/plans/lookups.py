@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.config import new_run_dir, use_utc
-from gridpulse.operators import analytics, documents, lookups, requests, store
+from gridpulse.operators import analytics, documents, lookups, requests, serving, store
 from gridpulse.plans.defaults import busiest_city, newest_window_ms
 from gridpulse.sources.tables import read_api_requests, read_cities, read_power_windows, read_window_marks
 
@@ -105,3 +105,10 @@ def normalised_power(spark: SparkSession, base: str) -> DataFrame:
 def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return requests.parse_api_requests(read_api_requests(spark, base))
+
+
+def serve_api_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Answers every logged request with the document returned at its arrival."""
+    writes, marks = _tables(spark, base)
+    parsed = requests.parse_api_requests(read_api_requests(spark, base))
+    return serving.serve_requests(parsed, writes, marks)
