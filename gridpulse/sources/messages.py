@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.config import spread
-from gridpulse.functions.payload import decode_payloads
+from gridpulse.functions.payload import REJECT_REASONS, decode_payloads
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -36,13 +36,20 @@ def message_identities(messages: DataFrame) -> DataFrame:
     table rows (deliveries) at that identity.
 
     The payload is decoded before the shuffle and only undecodable payloads
-    travel with it.  Filters on the decoding are applied above this
+    travel with it.  The reason travels as a small integer code, so jobs
+    that need only numeric fields aggregate in a hash table.  Filters on the decoding are applied above this
     aggregate, so the decoder runs once per row.
     """
     classified = classify_messages(messages)
-    carried = [c for c in classified.columns if c not in schemas.MESSAGE_ID]
-    return (classified.groupBy(*schemas.MESSAGE_ID)
-            .agg(F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in carried]))
+    code = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason")),
+                      F.lit(0)).cast("int")
+    coded = classified.select(*[c for c in classified.columns if c != "reason"], code.alias("reason_code"))
+    carried = [c for c in coded.columns if c not in schemas.MESSAGE_ID]
+    grouped = (coded.groupBy(*schemas.MESSAGE_ID)
+               .agg(F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in carried]))
+    reason = F.when(F.col("reason_code") > 0,
+                    F.element_at(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason_code")))
+    return grouped.select(*[c for c in grouped.columns if c != "reason_code"], reason.alias("reason"))
 
 
 def readings_of(identities: DataFrame) -> DataFrame:
