@@ -290,3 +290,87 @@ p AS (SELECT *, max(epoch_ms(ts)) OVER (PARTITION BY topic, "partition" ORDER BY
 SELECT city_id, count(*) AS late_readings, max(prior - epoch_ms(ts)) AS max_lateness_ms
 FROM p WHERE prior - epoch_ms(ts) > 15000 GROUP BY city_id
 """
+
+# One row per message identity with its delivery count and decodability.
+IDENTITIES = f"""
+SELECT m.topic, m."partition", m."offset", m.rows, m.ts, r.city_id, r.value
+FROM (SELECT topic, "partition", "offset", count(*) AS rows, min("timestamp") AS ts
+      FROM meter_messages GROUP BY ALL) AS m
+LEFT JOIN ({DECODE_READINGS}) AS r USING (topic, "partition", "offset")
+"""
+
+VALIDATE_READINGS = f"""
+WITH i AS ({IDENTITIES}), ok AS (SELECT * FROM i WHERE city_id IS NOT NULL)
+SELECT * FROM (VALUES
+  ('out_of_range', (SELECT count(*) FROM ok WHERE value < 0 OR value >= 100)),
+  ('unknown_city', (SELECT count(*) FROM ok WHERE city_id NOT IN (SELECT city_id FROM cities))),
+  ('redelivered', (SELECT coalesce(sum(rows - 1), 0) FROM ok))) AS t(rule, readings)
+"""
+
+READING_RATE = f"""
+WITH i AS ({IDENTITIES})
+SELECT date_trunc('second', ts) AS second, count(*) AS messages, count(city_id) AS readings,
+       CAST(sum(rows - 1) AS BIGINT) AS copies
+FROM i GROUP BY ALL
+"""
+
+APPROX_TOP_CITIES = f"""
+WITH r AS ({DECODE_READINGS})
+SELECT city_id, count(*) AS readings FROM r GROUP BY city_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM r)
+"""
+
+ATTRIBUTE_DRIFT = f"""
+WITH r AS ({DECODE_READINGS}),
+j AS (SELECT r.*, (r.name IS NOT DISTINCT FROM c.name AND r.lat IS NOT DISTINCT FROM c.lat
+                   AND r.lon IS NOT DISTINCT FROM c.lon AND r.population IS NOT DISTINCT FROM c.population
+                   AND r.area IS NOT DISTINCT FROM c.area) AS same
+      FROM r JOIN cities AS c USING (city_id))
+SELECT city_id, count(*) AS readings, count(*) FILTER (WHERE NOT same) AS differing,
+       max(ts) FILTER (WHERE NOT same) AS last_differing_ts
+FROM j GROUP BY city_id HAVING count(*) FILTER (WHERE NOT same) > 0
+"""
+
+# Name normal form: NFC, edges trimmed, inner white space collapsed, case folded.
+NAME_KEY = ("replace(replace(lower(regexp_replace(trim(nfc_normalize({0}), ' ' || chr(9) || chr(10) || chr(13)), "
+            "'\\s+', ' ', 'g')), 'ß', 'ss'), 'ẞ', 'ss')")
+
+CITY_MASTER_QUALITY = f"""
+WITH k AS (SELECT *, {NAME_KEY.format('name')} AS key FROM cities),
+s AS (SELECT key FROM k WHERE key IS NOT NULL GROUP BY key HAVING count(*) > 1)
+SELECT * FROM (VALUES
+  ('null_name', (SELECT count(*) FROM cities WHERE name IS NULL)),
+  ('untrimmed_name', (SELECT count(*) FROM cities
+                      WHERE name <> trim(name, ' ' || chr(9) || chr(10) || chr(13)))),
+  ('null_position', (SELECT count(*) FROM cities WHERE lat IS NULL OR lon IS NULL)),
+  ('bad_position', (SELECT count(*) FROM cities WHERE lat < -90 OR lat > 90 OR lon < -180 OR lon > 180)),
+  ('null_population', (SELECT count(*) FROM cities WHERE population IS NULL)),
+  ('non_positive_population', (SELECT count(*) FROM cities WHERE population <= 0)),
+  ('null_area', (SELECT count(*) FROM cities WHERE area IS NULL)),
+  ('shared_name', (SELECT count(*) FROM k WHERE key IN (SELECT key FROM s)))) AS t(rule, cities)
+"""
+
+FIND_CITY_BY_NAME = f"""
+WITH q AS (SELECT '  ' || upper(name) || ' ' AS q FROM cities WHERE name IS NOT NULL
+           ORDER BY population DESC NULLS LAST, city_id LIMIT 1)
+SELECT city_id, name FROM cities
+WHERE name IS NOT NULL AND {NAME_KEY.format('name')} = (SELECT {NAME_KEY.format('q')} FROM q)
+"""
+
+POWER_TREND = f"""
+WITH cur AS ({UPSERT_BY_KEY}),
+s AS (SELECT city_id, count(*) AS points, regr_slope(power, epoch_us(timewindow) / 1e6) AS slope,
+             avg(epoch_us(timewindow) / 1e6) AS mx, avg(power) AS my, min(epoch_us(timewindow) / 1e6) AS x0
+      FROM cur GROUP BY city_id)
+SELECT city_id, points, CASE WHEN points >= 2 THEN slope END AS slope,
+       CASE WHEN points >= 2 THEN my - slope * (mx - x0) END AS intercept
+FROM s
+"""
+
+LATEST_ATTRIBUTES = f"""
+WITH cur AS ({UPSERT_BY_KEY}),
+a AS (SELECT * FROM power_windows
+      QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY written_at DESC, batch_id DESC) = 1)
+SELECT cur.city_id, cur.timewindow, a.lat, a.lon, a.name, a.area, a.population, cur.power
+FROM cur JOIN a USING (city_id)
+"""

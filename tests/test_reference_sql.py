@@ -46,6 +46,14 @@ CASES = {
     "total_weight": (master.total_weight, ref.TOTAL_WEIGHT),
     "cumulative_weight": (master.cumulative_weight, ref.CUMULATIVE_WEIGHT),
     "scan_cities": (master.scan_cities, ref.SCAN_CITIES),
+    "validate_readings": (readings.validate_readings, ref.VALIDATE_READINGS),
+    "reading_rate": (readings.reading_rate, ref.READING_RATE),
+    "approx_top_cities": (readings.approx_top_cities, ref.APPROX_TOP_CITIES),
+    "attribute_drift": (readings.attribute_drift, ref.ATTRIBUTE_DRIFT),
+    "city_master_quality": (master.city_master_quality, ref.CITY_MASTER_QUALITY),
+    "find_city_by_name": (master.find_city_by_name, ref.FIND_CITY_BY_NAME),
+    "power_trend": (analytics.power_trend, ref.POWER_TREND),
+    "latest_attributes": (store.latest_attributes, ref.LATEST_ATTRIBUTES),
 }
 
 
