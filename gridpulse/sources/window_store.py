@@ -21,8 +21,9 @@ from gridpulse import schemas
 
 
 def _write_batches(rows: DataFrame, path: str, order: list) -> None:
-    (rows.select(*schemas.STORED_COLUMNS).dropDuplicates()
+    (rows.select(*schemas.STORED_COLUMNS)
      .repartition("batch_id")
+     .dropDuplicates()
      .sortWithinPartitions("batch_id", *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
