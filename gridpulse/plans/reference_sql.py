@@ -374,3 +374,64 @@ a AS (SELECT * FROM power_windows
 SELECT cur.city_id, cur.timewindow, a.lat, a.lon, a.name, a.area, a.population, cur.power
 FROM cur JOIN a USING (city_id)
 """
+
+# The stored tables hold every distinct write; compaction keeps the live rows.
+WRITE_BY_TIME = "SELECT DISTINCT * FROM power_windows"
+WRITE_BY_CITY = WRITE_BY_TIME
+COMPACT_SERIES = EXPIRE_ROWS
+
+WRITE_LATEST_MARKER = """
+SELECT max(timewindow) AS timewindow, batch_id FROM power_windows
+WHERE batch_id = (SELECT max(batch_id) FROM power_windows) GROUP BY batch_id
+"""
+
+# Streams drained in one micro-batch and closed by the end of input.
+STREAM_SLIDING_POWER = f"""
+WITH s AS ({SLIDING_POWER})
+SELECT * FROM s WHERE timewindow <= (SELECT max(ts) FROM ({DECODE_READINGS}) AS r)
+"""
+
+INGEST_READINGS_STREAM = DECODE_READINGS
+STREAM_DEDUP_MESSAGES = DEDUP_MESSAGES
+
+STREAM_CITY_STATE = f"""
+WITH e AS (SELECT * FROM ({ENRICHED_WINDOWS}) AS w
+           WHERE timewindow <= (SELECT max(ts) FROM ({DECODE_READINGS}) AS r))
+SELECT city_id, timewindow, power, timewindow = (SELECT max(timewindow) FROM e) AS visible
+FROM e QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY timewindow DESC) = 1
+"""
+
+# Request log: exact, case-sensitive GET paths; a by-city limit must be one
+# optionally signed 32-bit integer after percent-decoding (default 60).
+PARSE_API_REQUESTS = r"""
+WITH u AS (SELECT DISTINCT request_id, received_at, method, path FROM api_requests),
+p AS (SELECT *, regexp_extract(path, '^([^?]*)', 1) AS base,
+             CASE WHEN contains(path, '?') THEN regexp_extract(path, '^[^?]*\?(.*)$', 1) END AS q
+      FROM u),
+l AS (SELECT *, regexp_extract(base, '^/api/by-timestamp/([^/]*)$', 1) AS ts_id,
+             regexp_extract(base, '^/api/by-city/([^/]*)$', 1) AS city_text,
+             CASE WHEN q IS NULL THEN [] ELSE
+               list_filter(string_split(q, '&'), lambda x: starts_with(x, 'limit=') OR x = 'limit') END AS limits
+      FROM p),
+v AS (SELECT *, len(limits) AS n_limits,
+             CASE WHEN len(limits) = 1 THEN url_decode(regexp_replace(limits[1], '^limit=?', '')) END AS lim_text,
+             regexp_full_match(ts_id, '[0-9]+') AND TRY_CAST(ts_id AS BIGINT) IS NOT NULL AS ts_ok,
+             regexp_full_match(city_text, '[0-9]+') AND TRY_CAST(city_text AS BIGINT) IS NOT NULL AS city_ok
+      FROM l),
+w AS (SELECT *, CASE WHEN regexp_full_match(lim_text, '[+-]?[0-9]+') THEN TRY_CAST(lim_text AS INTEGER) END AS lim
+      FROM v),
+r AS (SELECT *, CASE WHEN method <> 'GET' THEN 'other'
+                     WHEN base = '/api/recent' THEN 'recent'
+                     WHEN base = '/api/most-recent-timestamp' THEN 'most_recent_timestamp'
+                     WHEN ts_ok THEN 'by_timestamp'
+                     WHEN city_ok AND n_limits = 0 THEN 'by_city'
+                     WHEN city_ok AND n_limits = 1 AND lim IS NOT NULL THEN 'by_city'
+                     WHEN city_ok THEN 'bad_request'
+                     ELSE 'other' END AS route
+      FROM w)
+SELECT request_id, received_at, route,
+       CASE WHEN route = 'by_timestamp' THEN CAST(ts_id AS BIGINT) END AS timestamp_ms,
+       CASE WHEN route IN ('by_city', 'bad_request') THEN CAST(city_text AS BIGINT) END AS city_id,
+       CASE WHEN route = 'by_city' THEN CASE WHEN n_limits = 0 THEN 60 ELSE lim END END AS row_limit
+FROM r
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from gridpulse.plans import analytics, lookups, master, readings, reference_sql as ref, store
+from gridpulse.plans import analytics, lookups, master, readings, reference_sql as ref, store, streams
 from tests.helpers import close, rows_of
 
 TABLES = ["cities", "city_feed", "meter_messages", "power_windows", "window_marks", "api_requests"]
@@ -54,6 +54,15 @@ CASES = {
     "find_city_by_name": (master.find_city_by_name, ref.FIND_CITY_BY_NAME),
     "power_trend": (analytics.power_trend, ref.POWER_TREND),
     "latest_attributes": (store.latest_attributes, ref.LATEST_ATTRIBUTES),
+    "write_by_time": (store.write_by_time, ref.WRITE_BY_TIME),
+    "write_by_city": (store.write_by_city, ref.WRITE_BY_CITY),
+    "compact_series": (store.compact_series, ref.COMPACT_SERIES),
+    "write_latest_marker": (store.write_latest_marker, ref.WRITE_LATEST_MARKER),
+    "parse_api_requests": (lookups.parse_api_requests, ref.PARSE_API_REQUESTS),
+    "stream_sliding_power": (streams.stream_sliding_power, ref.STREAM_SLIDING_POWER),
+    "ingest_readings_stream": (streams.ingest_readings_stream, ref.INGEST_READINGS_STREAM),
+    "stream_dedup_messages": (streams.stream_dedup_messages, ref.STREAM_DEDUP_MESSAGES),
+    "stream_city_state": (streams.stream_city_state, ref.STREAM_CITY_STATE),
 }
 
 
