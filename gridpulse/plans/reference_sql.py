@@ -435,3 +435,44 @@ SELECT request_id, received_at, route,
        CASE WHEN route = 'by_city' THEN CASE WHEN n_limits = 0 THEN 60 ELSE lim END END AS row_limit
 FROM r
 """
+
+# Master-data lines: exactly six CSV fields in the order id, area, lat, lon,
+# name, population; a field is bare or double-quoted with "" for a quote.
+_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+_RECORD = "^" + ",".join([f"({_FIELD})"] * 6) + "$"
+
+
+def _feed_field(i: int) -> str:
+    raw = f"regexp_extract(l, '{_RECORD}', {i})"
+    return (f"nullif(CASE WHEN starts_with({raw}, '\"') "
+            f"THEN replace(regexp_extract({raw}, '^\"(.*)\"$', 1), '\"\"', '\"') ELSE {raw} END, '')")
+
+
+LOAD_CITY_FEED = f"""
+WITH f AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS l FROM city_feed),
+x AS (SELECT file_name, line_no, regexp_full_match(l, '{_RECORD}') AS six,
+             {_feed_field(1)} AS id_t, {_feed_field(2)} AS area_t, {_feed_field(3)} AS lat_t,
+             {_feed_field(4)} AS lon_t, {_feed_field(5)} AS name, {_feed_field(6)} AS pop_t
+      FROM f)
+SELECT file_name, line_no, CAST(id_t AS BIGINT) AS city_id, name, CAST(lat_t AS FLOAT) AS lat,
+       CAST(lon_t AS FLOAT) AS lon, CAST(pop_t AS INTEGER) AS population, CAST(area_t AS FLOAT) AS area
+FROM x
+WHERE six
+  AND regexp_full_match(id_t, '[+-]?[0-9]+') AND TRY_CAST(id_t AS BIGINT) IS NOT NULL
+  AND (area_t IS NULL OR regexp_full_match(area_t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+  AND (lat_t IS NULL OR regexp_full_match(lat_t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+  AND (lon_t IS NULL OR regexp_full_match(lon_t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+  AND (pop_t IS NULL OR (regexp_full_match(pop_t, '[+-]?[0-9]+') AND TRY_CAST(pop_t AS INTEGER) IS NOT NULL))
+"""
+
+REFRESH_CITIES = f"""
+WITH g AS ({LOAD_CITY_FEED}),
+w AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT coalesce(w.city_id, c.city_id) AS city_id,
+       CASE WHEN w.city_id IS NOT NULL THEN w.name ELSE c.name END AS name,
+       CASE WHEN w.city_id IS NOT NULL THEN w.lat ELSE c.lat END AS lat,
+       CASE WHEN w.city_id IS NOT NULL THEN w.lon ELSE c.lon END AS lon,
+       CASE WHEN w.city_id IS NOT NULL THEN w.population ELSE c.population END AS population,
+       CASE WHEN w.city_id IS NOT NULL THEN w.area ELSE c.area END AS area
+FROM cities AS c FULL OUTER JOIN w USING (city_id)
+"""

@@ -63,6 +63,8 @@ CASES = {
     "ingest_readings_stream": (streams.ingest_readings_stream, ref.INGEST_READINGS_STREAM),
     "stream_dedup_messages": (streams.stream_dedup_messages, ref.STREAM_DEDUP_MESSAGES),
     "stream_city_state": (streams.stream_city_state, ref.STREAM_CITY_STATE),
+    "load_city_feed": (master.load_city_feed, ref.LOAD_CITY_FEED),
+    "refresh_cities": (master.refresh_cities, ref.REFRESH_CITIES),
 }
 
 
