@@ -476,3 +476,12 @@ SELECT coalesce(w.city_id, c.city_id) AS city_id,
        CASE WHEN w.city_id IS NOT NULL THEN w.area ELSE c.area END AS area
 FROM cities AS c FULL OUTER JOIN w USING (city_id)
 """
+
+MAP_LAYER = f"""
+SELECT city_id, lat, lon, sqrt(power) * 1500 AS radius,
+       format('{{:,.2f}}', round(power, 2)) AS power_label,
+       format('{{:,.2f}}', round(CAST(area AS DOUBLE), 2)) AS area_label,
+       format('{{:,d}}', population) AS population_label,
+       strftime(timewindow AT TIME ZONE 'UTC', '%b %-d, %Y %-I:%M:%S %p') AS time_label
+FROM ({LATEST_SNAPSHOT}) AS s
+"""

@@ -65,6 +65,7 @@ CASES = {
     "stream_city_state": (streams.stream_city_state, ref.STREAM_CITY_STATE),
     "load_city_feed": (master.load_city_feed, ref.LOAD_CITY_FEED),
     "refresh_cities": (master.refresh_cities, ref.REFRESH_CITIES),
+    "map_layer": (lookups.map_layer, ref.MAP_LAYER),
 }
 
 
