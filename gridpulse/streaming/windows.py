@@ -55,6 +55,23 @@ def run_sliding_power(spark: SparkSession, messages: DataFrame, out: str, checkp
     return writer.start()
 
 
+def heartbeat_readings(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """Rows stamped with the current time and no city, from the rate source.
+
+    Unioned into a live reading stream they keep the watermark moving while
+    no reading arrives, so windows close on time during idle periods.  They
+    use the clock, so they suit live feeds only, not replays of old
+    messages.  Their window rows have a null city and are dropped when the
+    batch is written.
+    """
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return rate.select(
+        F.lit("heartbeat").alias("topic"), F.lit(-1).alias("partition"), F.col("value").alias("offset"),
+        F.col("timestamp").alias("ts"), F.lit(None).cast("long").alias("city_id"), F.lit(0.0).alias("value"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.READING.fields
+          if f.name in schemas.ATTRIBUTES])
+
+
 class WindowStoreWriter:
     """The per-batch writes of the continuous job, in their required order.
 
@@ -74,7 +91,11 @@ class WindowStoreWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = attach_attributes(batch, self.cities).select(*schemas.WINDOW_ROW).persist()
+        # Materialise the batch before filtering: a filter on the batch plan
+        # itself could be moved below the stateful aggregation.
+        emitted = batch.persist()
+        rows = (attach_attributes(emitted.where(F.col("city_id").isNotNull()), self.cities)
+                .select(*schemas.WINDOW_ROW).persist())
         try:
             newest = rows.agg(F.max("timewindow")).first()[0]
             if newest is None:
@@ -86,18 +107,23 @@ class WindowStoreWriter:
             window_store.write_marker(spark, self.marker, newest, batch_id, newest)
         finally:
             rows.unpersist()
+            emitted.unpersist()
 
 
 def run_power_window_job(spark: SparkSession, messages: DataFrame, cities: DataFrame, root: str,
                          size="15 seconds", slide="1 second", delay="0 seconds",
-                         trigger: str | None = None):
+                         trigger: str | None = None, heartbeat: bool = False):
     """Starts the continuous job; tables and checkpoints live under ``root``.
 
     Two queries share the message stream: the window sums with their store
     writes, and the quarantine of undecodable messages.  Both are returned.
+    With ``heartbeat`` the clock keeps closing windows while input is idle.
     """
     rejects = run_quarantine(spark, messages, f"{root}/rejects", trigger=trigger)
-    sums = stream_sliding_power(decoded_stream(messages), size, slide, delay)
+    readings = decoded_stream(messages)
+    if heartbeat:
+        readings = readings.unionByName(heartbeat_readings(spark))
+    sums = stream_sliding_power(readings, size, slide, delay)
     sink = WindowStoreWriter(cities, f"{root}/power_by_time", f"{root}/power_by_city", f"{root}/lastwindow")
     writer = (sums.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", f"{root}/checkpoint"))
