@@ -139,3 +139,35 @@ def backfill_rows(recomputed: DataFrame, stored: DataFrame, first, last) -> Data
     next_batch = stored.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).scalar()
     return fresh.select(*schemas.WINDOW_ROW, F.col("timewindow").alias("written_at"),
                         next_batch.cast("long").alias("batch_id"))
+
+
+def write_latency(writes: DataFrame) -> DataFrame:
+    """How far stored writes trail their window, per minute of window time.
+
+    Over distinct writes: batches and rows written, and the mean and
+    greatest delay between a window's end and its write, in ms.
+    """
+    distinct = writes.select("timewindow", "city_id", "written_at", "batch_id").dropDuplicates()
+    delay = F.unix_millis("written_at") - F.unix_millis("timewindow")
+    return (distinct.groupBy(F.date_trunc("minute", "timewindow").alias("minute"))
+            .agg(F.count_distinct("batch_id").alias("batches"), F.count(F.lit(1)).alias("writes"),
+                 F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms")))
+
+
+def late_corrections(writes: DataFrame) -> DataFrame:
+    """Keys written more than once (late readings corrected a window).
+
+    One row per such key: the number of distinct writes, the power of the
+    first and of the current write, their difference, and how many batches
+    after the first write the current one came.
+    """
+    distinct = writes.select("timewindow", "city_id", "power", "written_at", "batch_id").dropDuplicates()
+    per_key = distinct.groupBy("timewindow", "city_id").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.min(F.struct("written_at", "batch_id", "power")).alias("first"),
+        F.max(F.struct("written_at", "batch_id", "power")).alias("last"))
+    return per_key.where(F.col("writes") > 1).select(
+        "timewindow", "city_id", "writes", F.col("first.power").alias("first_power"),
+        F.col("last.power").alias("final_power"),
+        (F.col("last.power") - F.col("first.power")).alias("correction"),
+        (F.col("last.batch_id") - F.col("first.batch_id")).alias("batches_later"))

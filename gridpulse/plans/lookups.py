@@ -112,3 +112,8 @@ def serve_api_requests(spark: SparkSession, base: str) -> DataFrame:
     writes, marks = _tables(spark, base)
     parsed = requests.parse_api_requests(read_api_requests(spark, base))
     return serving.serve_requests(parsed, writes, marks)
+
+
+def request_mix(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return requests.request_mix(requests.parse_api_requests(read_api_requests(spark, base)))

@@ -485,3 +485,29 @@ SELECT city_id, lat, lon, sqrt(power) * 1500 AS radius,
        strftime(timewindow AT TIME ZONE 'UTC', '%b %-d, %Y %-I:%M:%S %p') AS time_label
 FROM ({LATEST_SNAPSHOT}) AS s
 """
+
+WRITE_LATENCY = """
+WITH d AS (SELECT DISTINCT timewindow, city_id, written_at, batch_id FROM power_windows)
+SELECT date_trunc('minute', timewindow) AS minute, count(DISTINCT batch_id) AS batches, count(*) AS writes,
+       avg(epoch_us(written_at) // 1000 - epoch_us(timewindow) // 1000) AS avg_delay_ms,
+       max(epoch_us(written_at) // 1000 - epoch_us(timewindow) // 1000) AS max_delay_ms
+FROM d GROUP BY ALL
+"""
+
+LATE_CORRECTIONS = """
+WITH d AS (SELECT DISTINCT timewindow, city_id, power, written_at, batch_id FROM power_windows),
+k AS (SELECT timewindow, city_id, count(*) AS writes,
+             arg_min(power, (written_at, batch_id, power)) AS first_power,
+             arg_max(power, (written_at, batch_id, power)) AS final_power,
+             arg_max(batch_id, (written_at, batch_id, power)) - arg_min(batch_id, (written_at, batch_id, power))
+               AS batches_later
+      FROM d GROUP BY ALL)
+SELECT timewindow, city_id, writes, first_power, final_power, final_power - first_power AS correction,
+       batches_later
+FROM k WHERE writes > 1
+"""
+
+REQUEST_MIX = f"""
+SELECT date_trunc('minute', received_at) AS minute, route, count(*) AS requests
+FROM ({PARSE_API_REQUESTS}) AS p GROUP BY ALL
+"""

@@ -97,3 +97,11 @@ def backfill_windows(spark: SparkSession, base: str, store_path: str, first, las
     finally:
         rows.unpersist()
     return window_store.read_store(spark, store_path).where(F.col("batch_id") == batch_id)
+
+
+def write_latency(spark: SparkSession, base: str) -> DataFrame:
+    return store.write_latency(_writes(spark, base))
+
+
+def late_corrections(spark: SparkSession, base: str) -> DataFrame:
+    return store.late_corrections(_writes(spark, base))

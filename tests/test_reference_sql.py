@@ -66,6 +66,9 @@ CASES = {
     "load_city_feed": (master.load_city_feed, ref.LOAD_CITY_FEED),
     "refresh_cities": (master.refresh_cities, ref.REFRESH_CITIES),
     "map_layer": (lookups.map_layer, ref.MAP_LAYER),
+    "write_latency": (store.write_latency, ref.WRITE_LATENCY),
+    "late_corrections": (store.late_corrections, ref.LATE_CORRECTIONS),
+    "request_mix": (lookups.request_mix, ref.REQUEST_MIX),
 }
 
 
