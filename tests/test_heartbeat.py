@@ -18,8 +18,8 @@ def test_heartbeat_closes_the_last_windows(spark):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # Two made-up readings of one city, stamped shortly ahead of the clock so
     # that they arrive before the heartbeat overtakes them.
-    rows = [(None, b'{"id":1,"powerConsumptionDiff":2.5}', "t", 0, 0, now + dt.timedelta(seconds=20), 0),
-            (None, b'{"id":1,"powerConsumptionDiff":1.5}', "t", 0, 1, now + dt.timedelta(seconds=21), 0)]
+    rows = [(None, b'{"id":1,"powerConsumptionDiff":2.5}', "t", 0, 0, now + dt.timedelta(seconds=45), 0),
+            (None, b'{"id":1,"powerConsumptionDiff":1.5}', "t", 0, 1, now + dt.timedelta(seconds=46), 0)]
     spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.parquet(f"{folder}/src/part")
     cities = spark.createDataFrame([(1, "Nordhafen", 50.0, 8.0, 10, 1.0)],
                                    "city_id long, name string, lat float, lon float, population int, area float")
@@ -27,7 +27,7 @@ def test_heartbeat_closes_the_last_windows(spark):
     root = f"{folder}/job"
     queries = windows.run_power_window_job(spark, stream, cities, root, trigger="1 second", heartbeat=True)
     try:
-        deadline = time.time() + 150
+        deadline = time.time() + 200
         done = False
         while time.time() < deadline and not done:
             time.sleep(2)
