@@ -28,9 +28,14 @@ NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 REJECT_REASONS = ["null_value", "not_json", "bad_id", "bad_reading"]
 
 
+# White space around a payload: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def payload_text(value: Column) -> Column:
     """The payload as UTF-8 text with surrounding white space removed."""
-    return F.regexp_replace(value.cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(value.cast("string"), F.lit(WHITE_SPACE))
 
 
 def parse_payload(text: Column) -> Column:
