@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
-from gridpulse.functions.timeutil import as_timestamp
 from gridpulse.operators import store
 
 DEFAULT_LIMIT = 60

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpulse import schemas
 
 from gridpulse.config import new_run_dir, use_utc
 from gridpulse.operators import quality, windows
@@ -19,17 +17,15 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Decodes the messages once into a readings table and a quarantine
-    table of undecodable messages, and returns the readings table."""
+    """Decodes the messages in one pass into a table with two partitions:
+    ``kind=reading`` holds the typed readings and ``kind=quarantine`` the
+    undecodable messages with their payload and reason.  Returns the
+    readings."""
     use_utc(spark)
     run = new_run_dir(spark, "decoded_messages")
-    identities = msg.message_identities(read_messages(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        msg.readings_of(identities).write.parquet(f"{run}/readings")
-        msg.rejects_of(identities).write.parquet(f"{run}/quarantine")
-    finally:
-        identities.unpersist()
-    return spark.read.schema(schemas.READING).parquet(f"{run}/readings")
+    msg.split_by_kind(msg.message_identities(read_messages(spark, base))) \
+        .write.partitionBy("kind").parquet(run)
+    return msg.readings_of_split(spark.read.parquet(f"{run}/kind=reading"))
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:

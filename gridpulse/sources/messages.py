@@ -65,6 +65,27 @@ def rejects_of(identities: DataFrame) -> DataFrame:
         "topic", "partition", "offset", F.col("raw").alias("value"), "reason")
 
 
+def split_by_kind(identities: DataFrame) -> DataFrame:
+    """Readings and rejects in one frame, told apart by ``kind`` ('reading'
+    or 'quarantine'), so one write stores both.  The reading is stored as
+    ``reading`` and the raw payload of a reject as ``payload``; see
+    ``readings_of_split`` and ``rejects_of_split`` to read them back."""
+    kind = F.when(F.col("reason").isNull(), F.lit("reading")).otherwise(F.lit("quarantine"))
+    return identities.select(*schemas.MESSAGE_ID, "ts", "city_id", F.col("value_kw").alias("reading"),
+                             *schemas.ATTRIBUTES, F.col("raw").alias("payload"), "reason", kind.alias("kind"))
+
+
+def readings_of_split(stored: DataFrame) -> DataFrame:
+    """The readings of a table written from ``split_by_kind``."""
+    return stored.select(*schemas.MESSAGE_ID, "ts", "city_id", F.col("reading").alias("value"),
+                         *schemas.ATTRIBUTES)
+
+
+def rejects_of_split(stored: DataFrame) -> DataFrame:
+    """The rejects of a table written from ``split_by_kind``."""
+    return stored.select(*schemas.MESSAGE_ID, F.col("payload").alias("value"), "reason")
+
+
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Typed readings, one per distinct message identity with a decodable payload."""
     return readings_of(message_identities(messages))
