@@ -145,10 +145,20 @@ def reading_rate(identities: DataFrame) -> DataFrame:
                  F.sum(F.col("rows") - 1).cast("long").alias("copies")))
 
 
-def approx_distinct_cities(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting cities per minute."""
-    return (readings.groupBy(F.date_trunc("minute", "ts").alias("minute"))
-            .agg(F.approx_count_distinct("city_id", rsd).alias("cities")))
+def approx_distinct_cities(readings: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Distinct reporting cities per minute.
+
+    ``exact`` (the default) groups by (minute, city) first: that set is
+    bounded by minutes times cities, not by the number of readings, and it
+    combines map-side, so the exact count costs about what a sketch costs.
+    ``sketch`` uses HyperLogLog++ with relative error ``rsd`` instead, for
+    keys that are not bounded like cities are.
+    """
+    minute = F.date_trunc("minute", "ts").alias("minute")
+    if method == "sketch":
+        return readings.groupBy(minute).agg(F.approx_count_distinct("city_id", rsd).alias("cities"))
+    pairs = readings.groupBy(minute, "city_id").agg(F.lit(1).alias("_one")).select("minute")
+    return pairs.groupBy("minute").agg(F.count(F.lit(1)).alias("cities"))
 
 
 def approx_top_cities(readings: DataFrame, share: float = 0.01) -> DataFrame:

@@ -511,3 +511,8 @@ REQUEST_MIX = f"""
 SELECT date_trunc('minute', received_at) AS minute, route, count(*) AS requests
 FROM ({PARSE_API_REQUESTS}) AS p GROUP BY ALL
 """
+
+APPROX_DISTINCT_CITIES = f"""
+SELECT date_trunc('minute', ts) AS minute, count(DISTINCT city_id) AS cities
+FROM ({DECODE_READINGS}) AS r GROUP BY ALL
+"""

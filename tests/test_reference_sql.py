@@ -69,6 +69,7 @@ CASES = {
     "write_latency": (store.write_latency, ref.WRITE_LATENCY),
     "late_corrections": (store.late_corrections, ref.LATE_CORRECTIONS),
     "request_mix": (lookups.request_mix, ref.REQUEST_MIX),
+    "approx_distinct_cities": (readings.approx_distinct_cities, ref.APPROX_DISTINCT_CITIES),
 }
 
 

@@ -58,3 +58,13 @@ def test_size_must_be_multiple_of_slide(spark):
     import pytest
     with pytest.raises(ValueError):
         windows.sliding_power(readings(spark, [(0, 1, 1.0)]), "15 seconds", "4 seconds")
+
+
+def test_distinct_cities_sketch_is_close(spark):
+    from gridpulse.operators import quality
+    rows = [(i * 331 % 60000, i % 97, 1.0) for i in range(3000)]
+    r = readings(spark, rows)
+    exact = {x.minute: x.cities for x in quality.approx_distinct_cities(r).collect()}
+    sketch = {x.minute: x.cities for x in quality.approx_distinct_cities(r, "sketch").collect()}
+    assert exact.keys() == sketch.keys() and set(exact.values()) == {97}
+    assert all(abs(sketch[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
