@@ -8,6 +8,8 @@ checkpoints go to a fresh folder under the session's shared folder.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ from gridpulse.streaming import ingest, state, windows
 from gridpulse.streaming.sources import message_stream
 
 MESSAGE_FILES = "meter_messages.parquet"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Starts streaming queries with one state partition per task slot.
+
+    A query copies the session settings when it starts and keeps its number
+    of state partitions for life, so the session's own setting is restored
+    right after the start.
+    """
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -41,37 +60,47 @@ def _drain(*queries) -> None:
 
 def stream_sliding_power(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_sliding_power")
-    q = windows.run_sliding_power(spark, _messages(spark, base), f"{run}/sums", f"{run}/checkpoint")
+    with _state_partitions(spark):
+        q = windows.run_sliding_power(spark, _messages(spark, base), f"{run}/sums", f"{run}/checkpoint")
     _drain(q)
     return spark.read.parquet(f"{run}/sums").select("timewindow", "city_id", "power")
 
 
 def power_window_job(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "power_window_job")
-    _drain(*windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base), run))
+    with _state_partitions(spark):
+        queries = windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base), run)
+    _drain(*queries)
     by_time, _, _ = windows.power_window_tables(spark, run)
     return by_time
 
 
 def ingest_readings_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_readings")
-    _drain(ingest.run_ingest(spark, _messages(spark, base), run))
+    with _state_partitions(spark):
+        q = ingest.run_ingest(spark, _messages(spark, base), run)
+    _drain(q)
     return ingest.read_readings_table(spark, run)
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_dedup_messages")
     unique = ingest.dedup_message_stream(_messages(spark, base))
-    q = (unique.writeStream.outputMode("append").format("parquet").option("path", f"{run}/messages")
-         .option("checkpointLocation", f"{run}/checkpoint").start())
+    with _state_partitions(spark):
+        q = (unique.writeStream.outputMode("append").format("parquet").option("path", f"{run}/messages")
+             .option("checkpointLocation", f"{run}/checkpoint").start())
     _drain(q)
     return spark.read.schema(schemas.MESSAGE).parquet(f"{run}/messages").select(*schemas.MESSAGE_COLUMNS)
 
 
 def stream_city_state(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_city_state")
-    _drain(*windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base),
-                                         f"{run}/job"))
-    _drain(state.run_city_state(spark, f"{run}/job/power_by_time", f"{run}/state"))
+    with _state_partitions(spark):
+        queries = windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base),
+                                               f"{run}/job")
+    _drain(*queries)
+    with _state_partitions(spark):
+        q = state.run_city_state(spark, f"{run}/job/power_by_time", f"{run}/state")
+    _drain(q)
     current = spark.read.parquet(f"{run}/state/state")
     return state.with_visibility(current).select("city_id", "timewindow", "power", F.col("visible"))
