@@ -31,3 +31,14 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_text(lookup_jobs.recent_history_all(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<timewindow:timestamp,city_id:bigint,power:double,written_at:timestamp,batch_id:bigint>" in plan \
         or "name:string" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_newest_rows_are_cut_before_the_shuffle(spark, data_root):
+    plan = plan_text(lookup_jobs.recent_history_all(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_window_sums_combine_map_side(spark, data_root):
+    plan = plan_text(readings.sliding_power(spark, f"{data_root}/sf0.001"))
+    assert plan.count("partial_sum") >= 2
+    assert "SortAggregate" not in plan
