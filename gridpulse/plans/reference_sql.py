@@ -516,3 +516,10 @@ APPROX_DISTINCT_CITIES = f"""
 SELECT date_trunc('minute', ts) AS minute, count(DISTINCT city_id) AS cities
 FROM ({DECODE_READINGS}) AS r GROUP BY ALL
 """
+
+# Exact lower quantiles; the sketch returns the same values while a city has
+# fewer rows than the sketch's accuracy (10,000).
+APPROX_POWER_QUANTILES = f"""
+WITH cur AS ({UPSERT_BY_KEY})
+SELECT city_id, quantile_disc(power, 0.5) AS p50, quantile_disc(power, 0.95) AS p95 FROM cur GROUP BY city_id
+"""

@@ -70,6 +70,7 @@ CASES = {
     "late_corrections": (store.late_corrections, ref.LATE_CORRECTIONS),
     "request_mix": (lookups.request_mix, ref.REQUEST_MIX),
     "approx_distinct_cities": (readings.approx_distinct_cities, ref.APPROX_DISTINCT_CITIES),
+    "approx_power_quantiles": (analytics.approx_power_quantiles, ref.APPROX_POWER_QUANTILES),
 }
 
 
