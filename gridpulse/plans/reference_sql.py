@@ -523,3 +523,27 @@ APPROX_POWER_QUANTILES = f"""
 WITH cur AS ({UPSERT_BY_KEY})
 SELECT city_id, quantile_disc(power, 0.5) AS p50, quantile_disc(power, 0.95) AS p95 FROM cur GROUP BY city_id
 """
+
+FORECAST_CITY_POWER = f"""
+WITH cur AS ({UPSERT_BY_KEY}),
+recent AS (SELECT *, max(timewindow) OVER (PARTITION BY city_id) AS last FROM cur
+           QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY timewindow DESC) <= 60),
+fit AS (SELECT city_id, count(*) AS points,
+               regr_slope(power, (epoch_us(timewindow) - epoch_us(last)) / 1e6) AS slope,
+               avg((epoch_us(timewindow) - epoch_us(last)) / 1e6) AS mx, avg(power) AS my, max(last) AS last
+        FROM recent GROUP BY city_id)
+SELECT city_id, last + k * INTERVAL 1 SECOND AS timewindow,
+       CASE WHEN points < 2 THEN my ELSE my + slope * (k - mx) END AS predicted_power,
+       CAST(points AS INTEGER) AS points
+FROM fit, range(1, 6) AS g(k)
+"""
+
+# Drained in one micro-batch: the following empty batch (id 1) emits every
+# closed window, stamped with the newest window time it wrote.
+POWER_WINDOW_JOB = f"""
+WITH e AS (SELECT * FROM ({ENRICHED_WINDOWS}) AS w
+           WHERE timewindow <= (SELECT max(ts) FROM ({DECODE_READINGS}) AS r))
+SELECT timewindow, city_id, lat, lon, name, area, population, power,
+       (SELECT max(timewindow) FROM e) AS written_at, CAST(1 AS BIGINT) AS batch_id
+FROM e
+"""

@@ -71,6 +71,8 @@ CASES = {
     "request_mix": (lookups.request_mix, ref.REQUEST_MIX),
     "approx_distinct_cities": (readings.approx_distinct_cities, ref.APPROX_DISTINCT_CITIES),
     "approx_power_quantiles": (analytics.approx_power_quantiles, ref.APPROX_POWER_QUANTILES),
+    "forecast_city_power": (analytics.forecast_city_power, ref.FORECAST_CITY_POWER),
+    "power_window_job": (streams.power_window_job, ref.POWER_WINDOW_JOB),
 }
 
 
