@@ -31,10 +31,12 @@ def test_heartbeat_closes_the_last_windows(spark):
         done = False
         while time.time() < deadline and not done:
             time.sleep(2)
-            if os.path.isdir(f"{root}/power_by_time"):
+            try:
                 got = spark.read.parquet(f"{root}/power_by_time")
-                done = got.where(F.col("power") == 4.0).count() > 0 and got.agg(F.max("timewindow")).first()[0] \
-                    is not None and got.count() >= 15
+                done = got.where(F.col("power") == 4.0).count() > 0 and got.count() >= 15
+            except Exception:
+                # The table may not exist yet, or a batch folder is being replaced.
+                done = False
     finally:
         for q in queries:
             q.stop()
