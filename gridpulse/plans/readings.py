@@ -50,7 +50,8 @@ def publish_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sliding_power(spark: SparkSession, base: str) -> DataFrame:
-    return windows.sliding_power(_readings(spark, base), "15 seconds", "1 second")
+    use_utc(spark)
+    return windows.sliding_power_of_messages(read_messages(spark, base), "15 seconds", "1 second")
 
 
 def tumbling_power(spark: SparkSession, base: str) -> DataFrame:
