@@ -61,3 +61,16 @@ def test_encode_round_trip(spark):
     for row in encoded.collect():
         fields = json.loads(bytes(row.payload).decode("utf-8"))
         assert set(fields) == {"id", "name", "lat", "lon", "population", "area", "powerConsumptionDiff"}
+
+
+def test_message_level_sums_equal_reading_sums(spark):
+    from gridpulse.operators import windows
+    base = messages(spark, PAYLOADS)
+    # The same messages delivered twice, plus made-up readings spread over time.
+    extra = [(None, ('{"id":%d,"powerConsumptionDiff":%d.25}' % (i % 3, i)).encode(), "t", 1, i,
+              TS + dt.timedelta(milliseconds=700 * i), 0) for i in range(40)]
+    schema = base.schema
+    df = base.unionByName(base).unionByName(spark.createDataFrame(extra, schema))
+    a = sorted(tuple(r) for r in windows.sliding_power_of_messages(df).collect())
+    b = sorted(tuple(r) for r in windows.sliding_power(msg.decode_readings(df)).collect())
+    assert len(a) == len(b) and all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-9 for x, y in zip(a, b))
