@@ -88,3 +88,22 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     starts = np.r_[0, np.nonzero(keys[1:] != keys[:-1])[0] + 1]
     return starts, np.diff(np.r_[starts, len(keys)])
+
+
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values that start at each place."""
+    low, done = values, 1
+    while done < width:
+        step = min(done, width - done)
+        low = np.minimum(low[:len(low) - step], low[step:]) if len(low) > step else low[:0]
+        done += step
+    return low
+
+
+def covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge intervals that overlap or touch."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    new = np.ones(len(starts), bool)
+    new[1:] = starts[1:] > reach[:-1]
+    return starts[new], reach[np.r_[new[1:], True]] if len(starts) else reach

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridpulse.config import new_run_dir
-from gridpulse.llm import jaccard_join, line_dedup, mixing, sharding, vector_join, warc
+from gridpulse.llm import byte_dedup, jaccard_join, line_dedup, mixing, passage_dedup, sharding, vector_join, warc
 from gridpulse.sources.tables import read_table
 
 
@@ -14,6 +14,18 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_join.link_vectors(read_table(spark, folder, "embeddings"), 0.95)
 
 
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the words of 20-word passages that earlier text has."""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 400-byte strings that occur more than once."""
+    cleaned = byte_dedup.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that ten or more sources share."""
     cleaned = line_dedup.remove_shared_lines(read_table(spark, folder, "documents"), 10)
