@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridpulse.config import new_run_dir
-from gridpulse.llm import byte_dedup, jaccard_join, line_dedup, mixing, passage_dedup, sharding, vector_join, warc
+from gridpulse.llm import (byte_dedup, decontamination, importance, jaccard_join, line_dedup, mixing, passage_dedup, sharding,
+                           vector_join, warc)
 from gridpulse.sources.tables import read_table
 
 
@@ -14,6 +15,18 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_join.link_vectors(read_table(spark, folder, "embeddings"), 0.95)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that resemble those labelled as good and harmless."""
+    labels = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return importance.resample(read_table(spark, folder, "documents"), labels).select("doc_id", "log_weight", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that quote a benchmark item."""
+    marked = decontamination.mark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", (F.size("leaked_items") > 0).alias("leaked"), "leaked_items")
+
+
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the words of 20-word passages that earlier text has."""
     cleaned = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
