@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -19,8 +18,9 @@ BLOCK_WORDS = 200_000
 
 
 def _tokens(text: Column) -> Column:
-    """Lower-case runs of letters and digits, so that case and punctuation don't matter."""
-    return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Hashes of the lower-case runs of letters and digits, so that case and punctuation don't matter."""
+    words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _seeds(words: Column, at: Column, masks: Sequence[str]) -> Column:
@@ -32,7 +32,7 @@ def _seeds(words: Column, at: Column, masks: Sequence[str]) -> Column:
 def _seeded(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A row for every place and mask; ``_words`` holds the text's words."""
     last = F.size("_words") - len(masks[0])
-    return rows.where(last >= 0).withColumn("_at", F.explode(F.sequence(F.lit(0), last))) \
+    return rows.withColumn("_at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))) \
         .withColumn("_seed", F.explode(_seeds(F.col("_words"), F.col("_at"), masks)))
 
 
@@ -55,18 +55,18 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
 
     keyed = without(docs, ["leaked_items"]).select("*", *[k.alias(f"_text{i}") for i, k in enumerate(fingerprint(F.col(quoted(text_col))))])
     texts = _seeded(keyed.where(F.col(quoted(text_col)).isNotNull()).select("_text0", "_text1", _tokens(F.col(quoted(text_col))).alias("_words")), masks)
-    steps = range(-AROUND, span + AROUND)
-    theirs = [F.get("_words", F.col("_at") + i) for i in steps]
+    steps = F.sequence(F.lit(-AROUND), F.lit(span + AROUND - 1))
+    expected = F.size(F.filter("_near", lambda word: word.isNotNull()))
+    equal = F.size(F.filter(steps, lambda i: F.get("_near", i + AROUND) == F.get("_words", F.col("_at") + i)))
     quotes = []
     for block in range(blocks):
-        near = [F.when(F.col("_at") + i >= 0, F.get("_words", F.greatest(F.col("_at") + i, F.lit(0)))) for i in steps]
         known = _seeded(items.where(F.pmod(F.xxhash64("_item"), F.lit(blocks)) == block), masks) \
-            .select(F.col("_seed").alias("_key"), "_item", F.array(*near).alias("_near"))
-        expected = reduce(add, [F.get("_near", F.lit(k)).isNotNull().cast("int") for k in range(len(steps))])
-        equal = reduce(add, [F.coalesce((F.get("_near", F.lit(k)) == word).cast("int"), F.lit(0)) for k, word in enumerate(theirs)])
+            .select(F.col("_seed").alias("_key"), "_item", F.transform(steps, lambda i: F.get("_words", F.col("_at") + i)).alias("_near"))
+        # the comparison stays out of the join, whose loop runs for every word and must stay small
         quotes.append(texts.join(F.broadcast(known), F.col("_seed") == F.col("_key"))
-                      .where(100 * equal >= percent * expected).select("_text0", "_text1", "_item"))
-    found = reduce(DataFrame.union, quotes).groupBy("_text0", "_text1").agg(F.sort_array(F.collect_set("_item")).alias("_items"))
+                      .select("_text0", "_text1", "_item", (100 * equal - percent * expected).alias("_over")))
+    found = reduce(DataFrame.union, quotes).groupBy("_text0", "_text1", "_item").agg(F.max("_over").alias("_over")) \
+        .where("_over >= 0").groupBy("_text0", "_text1").agg(F.sort_array(F.collect_set("_item")).alias("_items"))
     own = [F.col(quoted(c)) for c in docs.columns if c.lower() != "leaked_items"]
     kind = benchmark.schema[item_col].dataType.simpleString()
     return keyed.join(found, ["_text0", "_text1"], "left") \
