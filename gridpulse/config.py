@@ -13,6 +13,8 @@ UTC = "UTC"
 def use_utc(spark: SparkSession) -> None:
     """Window labels, epoch conversions and text labels are all defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    # a payload may repeat a field; the last one counts
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -34,15 +34,19 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def payload_text(value: Column) -> Column:
-    """The payload as UTF-8 text with surrounding white space removed."""
-    return F.btrim(value.cast("string"), F.lit(WHITE_SPACE))
+    """The payload as text with surrounding white space removed; null if it is not valid UTF-8."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def parse_payload(text: Column) -> Column:
-    """A VARIANT when ``text`` is one complete JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    whole_object = text.startswith("{") & text.endswith("}")
-    return F.when(whole_object, parsed)
+    """A VARIANT array with one object when ``text`` is one complete JSON object, else null.
+
+    The parser stops after the first complete value.  Brackets around the
+    text make anything that follows the object a syntax error or a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(text.startswith("{") & text.endswith("}"), parsed)
 
 
 def _type_ok(kind: Column, data_type: T.DataType) -> Column:
@@ -69,8 +73,8 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     staged = staged.select(*keep, parse_payload(F.col("_text")).alias("_v"))
     staged = staged.select(
         *keep, "_v",
-        F.schema_of_variant("_v").startswith("OBJECT").alias("_obj"),
-        *[F.schema_of_variant(F.variant_get("_v", f"$.{f.name}", "variant")).alias(f"_t_{f.name}")
+        (F.col("_v").isNotNull() & F.variant_get("_v", "$[1]", "variant").isNull()).alias("_obj"),
+        *[F.schema_of_variant(F.variant_get("_v", f"$[0].{f.name}", "variant")).alias(f"_t_{f.name}")
           for f in fields])
     ok = {f.name: _type_ok(F.col(f"_t_{f.name}"), f.dataType) for f in fields}
     is_object = F.coalesce(F.col("_obj"), F.lit(False))
@@ -79,6 +83,6 @@ def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
               .when(~ok["id"], F.lit("bad_id"))
               .when(~ok["powerConsumptionDiff"], F.lit("bad_reading")))
     typed = [F.when(is_object & ok[f.name],
-                    F.try_variant_get("_v", f"$.{f.name}", f.dataType.simpleString())).alias(f"p_{f.name}")
+                    F.try_variant_get("_v", f"$[0].{f.name}", f.dataType.simpleString())).alias(f"p_{f.name}")
              for f in fields]
     return staged.select(*keep, reason.alias("reason"), *typed)

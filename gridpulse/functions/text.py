@@ -15,7 +15,7 @@ def name_key(name: Column) -> Column:
     """
     nfc = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
                           name, F.lit(False))
-    spaced = F.regexp_replace(F.regexp_replace(nfc, r"^\s+|\s+$", ""), r"\s+", " ")
+    spaced = F.regexp_replace(F.regexp_replace(nfc, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
     folded = F.call_function("reflect", F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"),
                              spaced, F.lit(True))
     return F.when(name.isNotNull(), folded)

@@ -41,7 +41,9 @@ def epoch_millis(ts: Column) -> Column:
 
 
 def from_epoch_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp; null beyond the range that timestamps can hold."""
+    limit = (2 ** 63 - 1) // 1000
+    return F.timestamp_millis(F.when(ms.between(-limit, limit), ms))
 
 
 def as_timestamp(value) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
+from gridpulse.functions.timeutil import from_epoch_millis
 from gridpulse.operators import store
 
 DEFAULT_LIMIT = 60
@@ -27,7 +28,7 @@ def check_limit(limit: int) -> int:
 def snapshot_at(writes: DataFrame, t_ms, as_of=None, ttl=store.DEFAULT_TTL) -> DataFrame:
     """All cities of the live window whose time is exactly ``t_ms`` (epoch ms)."""
     moment = store._resolve_as_of(as_of, writes)
-    at = F.timestamp_millis(t_ms if not isinstance(t_ms, (int, float)) else F.lit(int(t_ms)))
+    at = from_epoch_millis(t_ms if not isinstance(t_ms, (int, float)) else F.lit(int(t_ms)))
     live = store.expire_rows(writes.where(F.col("timewindow") == at), moment, ttl)
     return live.select("city_id", "lat", "lon", "name", "area", "population", "power")
 

@@ -1,7 +1,7 @@
 """Streaming jobs run over the message table as a stream of files.
 
-Each job reads ``<base>/meter_messages.parquet`` through the file stream
-source, runs until the input is drained (closing every window the final
+Each job reads ``<base>/meter_messages.parquet``, a file or a folder of files, through the file
+stream source, runs until the input is drained (closing every window the final
 watermark allows), and returns the table it wrote, read back.  Tables and
 checkpoints go to a fresh folder under the session's shared folder.
 """
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
-from gridpulse.sources.tables import read_cities
+from gridpulse.sources.tables import read_cities, table_path
 from gridpulse.streaming import ingest, state, windows
 from gridpulse.streaming.sources import message_stream
 
-MESSAGE_FILES = "meter_messages.parquet"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -41,7 +40,7 @@ def _state_partitions(spark: SparkSession):
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return message_stream(spark, base, "parquet", pattern=MESSAGE_FILES)
+    return message_stream(spark, table_path(base, "meter_messages"))
 
 
 def _drain(*queries) -> None:
@@ -77,19 +76,13 @@ def power_window_job(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_readings_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_readings")
-    with _state_partitions(spark):
-        q = ingest.run_ingest(spark, _messages(spark, base), run)
-    _drain(q)
+    _drain(ingest.run_ingest(spark, _messages(spark, base), run))
     return ingest.read_readings_table(spark, run)
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_dedup_messages")
-    unique = ingest.dedup_message_stream(_messages(spark, base))
-    with _state_partitions(spark):
-        q = (unique.writeStream.outputMode("append").format("parquet").option("path", f"{run}/messages")
-             .option("checkpointLocation", f"{run}/checkpoint").start())
-    _drain(q)
+    _drain(ingest.run_dedup(spark, _messages(spark, base), run))
     return spark.read.schema(schemas.MESSAGE).parquet(f"{run}/messages").select(*schemas.MESSAGE_COLUMNS)
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from gridpulse import schemas
 
 # One CSV field: a quoted field with doubled quotes inside, or a bare field.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _RECORD = "^" + ",".join([f"({_FIELD})"] * 6) + "$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _unquote(raw: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), '""', '"')
     text = F.when(raw.startswith('"'), inner).otherwise(raw)
     return F.when(text != "", text)
 

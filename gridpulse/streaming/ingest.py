@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from gridpulse import schemas
 from gridpulse.functions.payload import decode_payloads
 
-# Copies arrive at most about an hour after the first delivery; identities
-# are remembered this long past the watermark, then forgotten.
-DEFAULT_COPY_HORIZON = "90 minutes"
-
 
 def classified_stream(messages: DataFrame) -> DataFrame:
     """Streaming messages with their decoding (stateless, per row)."""
@@ -31,63 +27,63 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
             .select(*schemas.READING_COLUMNS))
 
 
-def dedup_message_stream(messages: DataFrame, horizon=DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Each message identity passed on once, the first time it is seen.
+def unseen(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
+    """The messages of a micro-batch that no earlier batch has stored, one copy each.
 
-    Identities are kept in the state store until the watermark (newest
-    message time minus ``horizon``) passes their message time, so state
-    stays bounded.
+    ``tables`` are the folders that earlier batches wrote to.  Only their identities in the
+    offset range of this batch are read.  Nothing is forgotten and no state is kept, so a
+    copy is recognised however late it comes, and a late message is never taken for one.
     """
-    return (messages.withWatermark("timestamp", str(horizon))
-            .dropDuplicatesWithinWatermark(schemas.MESSAGE_ID)
-            .select(*schemas.MESSAGE_COLUMNS))
+    spark, key = batch.sparkSession, schemas.MESSAGE_ID
+    once = batch.dropDuplicates(key)
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    for table in tables:
+        if low is not None and _exists(spark, table):
+            stored = (spark.read.parquet(table)
+                      .where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high)).select(*key))
+            once = once.join(stored, key, "left_anti")
+    return once
 
 
-class ReadingTableWriter:
-    """Writes a micro-batch of de-duplicated, decoded messages: readings to
-    the readings table and rejects to the quarantine, each in the batch's own
-    folder, so running a batch again replaces instead of appending."""
+def _append(rows: DataFrame, batch_id: int, table: str) -> None:
+    """Writes the batch's own folder of ``table``, so running a batch again replaces its rows."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
 
-    def __init__(self, readings: str, quarantine: str):
-        self.readings = readings
-        self.quarantine = quarantine
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            good = rows.where(F.col("reason").isNull()).select(*schemas.READING_COLUMNS, "batch_id")
-            bad = rows.where(F.col("reason").isNotNull()).select(
-                *schemas.MESSAGE_ID, F.col("raw").alias("value"), "reason", "batch_id")
-            for df, path in ((good, self.readings), (bad, self.quarantine)):
-                (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(path))
-        finally:
-            rows.unpersist()
+def _start(messages: DataFrame, root: str, write, trigger: str | None):
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
+    return with_trigger(writer, trigger).start()
+
+
+def run_dedup(spark: SparkSession, messages: DataFrame, root: str, trigger: str | None = None):
+    """Starts a query that appends each message once to ``root/messages``."""
+    table = f"{root}/messages"
+    return _start(messages, root, lambda batch, i: _append(unseen(batch, i, table), i, table), trigger)
 
 
-def run_quarantine(spark: SparkSession, messages: DataFrame, root: str,
-                   horizon=DEFAULT_COPY_HORIZON, trigger: str | None = None):
-    """Starts a query that appends each undecodable message once, with its
-    reason, to ``root/quarantine`` (exactly-once file output)."""
-    unique = dedup_message_stream(messages, horizon)
-    bad = (classified_stream(unique).where(F.col("reason").isNotNull())
+def run_quarantine(spark: SparkSession, messages: DataFrame, root: str, trigger: str | None = None):
+    """Starts a query that appends each undecodable message once, with its reason, to ``root/quarantine``."""
+    table = f"{root}/quarantine"
+    bad = (classified_stream(messages).where(F.col("reason").isNotNull())
            .select(*schemas.MESSAGE_ID, F.col("raw").alias("value"), "reason"))
-    writer = (bad.writeStream.outputMode("append").format("parquet")
-              .option("path", f"{root}/quarantine").option("checkpointLocation", f"{root}/checkpoint"))
-    writer = _with_trigger(writer, trigger)
-    return writer.start()
+    return _start(bad, root, lambda batch, i: _append(unseen(batch, i, table), i, table), trigger)
 
 
-def run_ingest(spark: SparkSession, messages: DataFrame, root: str,
-               horizon=DEFAULT_COPY_HORIZON, trigger: str | None = None):
+def run_ingest(spark: SparkSession, messages: DataFrame, root: str, trigger: str | None = None):
     """Starts ingestion; the readings, quarantine and checkpoint live under ``root``."""
-    unique = dedup_message_stream(messages, horizon)
-    decoded = classified_stream(unique)
-    sink = ReadingTableWriter(f"{root}/readings", f"{root}/quarantine")
-    writer = (decoded.writeStream.outputMode("append").foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = _with_trigger(writer, trigger)
-    return writer.start()
+    readings, quarantine = f"{root}/readings", f"{root}/quarantine"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = unseen(batch, batch_id, readings, quarantine).persist()
+        try:
+            _append(rows.where(F.col("reason").isNotNull())
+                    .select(*schemas.MESSAGE_ID, F.col("raw").alias("value"), "reason"), batch_id, quarantine)
+            _append(rows.where(F.col("reason").isNull()).select(*schemas.READING_COLUMNS), batch_id, readings)
+        finally:
+            rows.unpersist()
+
+    return _start(classified_stream(messages), root, write, trigger)
 
 
 def read_readings_table(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +98,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _with_trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     """``None`` runs micro-batches back to back; ``'available_now'`` processes
     what is there and stops; any other value is a processing-time interval."""
     if trigger is None:

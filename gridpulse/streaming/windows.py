@@ -20,7 +20,7 @@ from gridpulse import schemas
 from gridpulse.functions.timeutil import floor_div, interval_string, to_micros
 from gridpulse.operators.windows import attach_attributes, window_steps
 from gridpulse.sources import window_store
-from gridpulse.streaming.ingest import decoded_stream, run_quarantine
+from gridpulse.streaming.ingest import decoded_stream, run_quarantine, with_trigger
 
 
 def _expanded(readings: DataFrame, size, slide) -> DataFrame:
@@ -51,7 +51,7 @@ def run_sliding_power(spark: SparkSession, messages: DataFrame, out: str, checkp
     sums = stream_sliding_power(decoded_stream(messages), size, slide, delay)
     writer = (sums.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
-    writer = _with_trigger(writer, trigger)
+    writer = with_trigger(writer, trigger)
     return writer.start()
 
 
@@ -127,7 +127,7 @@ def run_power_window_job(spark: SparkSession, messages: DataFrame, cities: DataF
     sink = WindowStoreWriter(cities, f"{root}/power_by_time", f"{root}/power_by_city", f"{root}/lastwindow")
     writer = (sums.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = _with_trigger(writer, trigger)
+    writer = with_trigger(writer, trigger)
     return writer.start(), rejects
 
 
@@ -136,13 +136,3 @@ def power_window_tables(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     return (window_store.read_store(spark, f"{root}/power_by_time"),
             window_store.read_store(spark, f"{root}/power_by_city"),
             window_store.read_marker(spark, f"{root}/lastwindow"))
-
-
-def _with_trigger(writer, trigger: str | None):
-    """``None`` runs micro-batches back to back; ``'available_now'`` processes
-    what is there and stops; any other value is a processing-time interval."""
-    if trigger is None:
-        return writer
-    if trigger == "available_now":
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)

@@ -23,7 +23,7 @@ def test_heartbeat_closes_the_last_windows(spark):
     spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.parquet(f"{folder}/src/part")
     cities = spark.createDataFrame([(1, "Nordhafen", 50.0, 8.0, 10, 1.0)],
                                    "city_id long, name string, lat float, lon float, population int, area float")
-    stream = message_stream(spark, f"{folder}/src/part", parallelism=2)
+    stream = message_stream(spark, f"{folder}/src/part", parallelism=2, options={"maxFilesPerTrigger": "1"})
     root = f"{folder}/job"
     queries = windows.run_power_window_job(spark, stream, cities, root, trigger="1 second", heartbeat=True)
     try:

@@ -28,7 +28,7 @@ def _write_batch(spark, folder, name, rows):
 def test_late_readings_count_only_in_open_windows(spark):
     folder = tempfile.mkdtemp()
     os.makedirs(f"{folder}/src")
-    stream = message_stream(spark, f"{folder}/src", pattern="*.parquet", parallelism=2)
+    stream = message_stream(spark, f"{folder}/src", pattern="*.parquet", parallelism=2, options={"maxFilesPerTrigger": "1"})
     sums = windows.stream_sliding_power(decoded_stream(stream), "15 seconds", "1 second", "0 seconds")
     q = (sums.writeStream.outputMode("append").format("memory").queryName("late_sums")
          .option("checkpointLocation", f"{folder}/ck").start())
