@@ -59,23 +59,28 @@ def _compare(least: float):
         width = max(map(len, unpack))
         x = np.stack([np.pad(v, (0, width - len(v))) for v in unpack])
         small, home, copies = x.astype(np.float32), rows.home.values, rows.copies.values
-        left = np.nonzero(rows.block.values == first)[0]
-        right = np.nonzero(rows.block.values == second)[0]
+        block = rows.block.values
+        own, visiting = ([np.nonzero((block == b) & (home == h))[0] for b in (first, second)] for h in (True, False))
+        # visitors are compared with each other in a cell where one of them is at home
+        sides = [(own[0], own[1]), (own[0], visiting[1])] + ([(visiting[0], own[1])] if first != second else [])
         links, root = np.zeros(len(x), np.int64), np.arange(len(x))
-        for part in np.array_split(left, math.ceil(len(left) / 512) or 1):
-            close = small[part] @ small[right].T >= least - 1e-4
-            r, c = np.nonzero(close.any(axis=1))[0], np.nonzero(close.any(axis=0))[0]
-            if not len(r):
-                continue
-            a, b = part[r], right[c]
-            linked = (x[a] @ x[b].T >= least) & (home[a][:, None] | home[b])
-            linked &= a[:, None] < b if first == second else True
-            links[a] += linked @ copies[b]
-            links[b] += copies[a] @ linked
-            for i, with_i in zip(a, linked):
-                joined = np.unique(root[np.r_[i, b[with_i]]])
-                if len(joined) > 1:
-                    root[np.isin(root, joined)] = joined[0]
+        for left, right in sides:
+            same = left is own[0] and right is own[1] and first == second
+            for part in np.array_split(left, math.ceil(len(left) / 512) or 1):
+                close = small[part] @ small[right].T >= least - 1e-4
+                r, c = np.nonzero(close.any(axis=1))[0], np.nonzero(close.any(axis=0))[0]
+                if not len(r):
+                    continue
+                a, b = part[r], right[c]
+                linked = x[a] @ x[b].T >= least
+                if same:
+                    linked &= a[:, None] < b
+                links[a] += linked @ copies[b]
+                links[b] += copies[a] @ linked
+                for i, with_i in zip(a, linked):
+                    joined = np.unique(root[np.r_[i, b[with_i]]])
+                    if len(joined) > 1:
+                        root[np.isin(root, joined)] = joined[0]
         ids, hit = rows.id.values, np.nonzero(links)[0]
         return pd.DataFrame({"id": ids[hit], "links": links[hit], "root": ids[root[hit]]})
     return compare
