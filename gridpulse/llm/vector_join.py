@@ -55,32 +55,25 @@ def _compare(least: float):
     """Count the links of one pair of blocks and join linked rows into trees."""
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, first, second = key
-        unpack = [np.frombuffer(v) for v in rows.vector]
-        width = max(map(len, unpack))
-        x = np.stack([np.pad(v, (0, width - len(v))) for v in unpack])
-        small, home, copies = x.astype(np.float32), rows.home.values, rows.copies.values
-        block = rows.block.values
-        own, visiting = ([np.nonzero((block == b) & (home == h))[0] for b in (first, second)] for h in (True, False))
-        # visitors are compared with each other in a cell where one of them is at home
-        sides = [(own[0], own[1]), (own[0], visiting[1])] + ([(visiting[0], own[1])] if first != second else [])
+        width = max(map(len, rows.vector)) // 8
+        x = np.frombuffer(b"".join(v.ljust(8 * width, b"\0") for v in rows.vector)).reshape(-1, width)
+        small, copies, block = x.astype(np.float32), rows.copies.values, rows.block.values
+        left, right = np.nonzero(block == first)[0], np.nonzero(block == second)[0]
         links, root = np.zeros(len(x), np.int64), np.arange(len(x))
-        for left, right in sides:
-            same = left is own[0] and right is own[1] and first == second
-            for part in np.array_split(left, math.ceil(len(left) / 512) or 1):
-                close = small[part] @ small[right].T >= least - 1e-4
-                r, c = np.nonzero(close.any(axis=1))[0], np.nonzero(close.any(axis=0))[0]
-                if not len(r):
-                    continue
-                a, b = part[r], right[c]
-                linked = x[a] @ x[b].T >= least
-                if same:
-                    linked &= a[:, None] < b
-                links[a] += linked @ copies[b]
-                links[b] += copies[a] @ linked
-                for i, with_i in zip(a, linked):
-                    joined = np.unique(root[np.r_[i, b[with_i]]])
-                    if len(joined) > 1:
-                        root[np.isin(root, joined)] = joined[0]
+        for part in np.array_split(left, math.ceil(len(left) / 512) or 1):
+            close = small[part] @ small[right].T >= least - 1e-4
+            if not close.any():
+                continue
+            a, b = part[close.any(axis=1)], right[close.any(axis=0)]
+            linked = x[a] @ x[b].T >= least
+            if first == second:
+                linked &= a[:, None] < b
+            links[a] += linked @ copies[b]
+            links[b] += copies[a] @ linked
+            for i, with_i in zip(a, linked):
+                joined = np.unique(root[np.r_[i, b[with_i]]])
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
         ids, hit = rows.id.values, np.nonzero(links)[0]
         return pd.DataFrame({"id": ids[hit], "links": links[hit], "root": ids[root[hit]]})
     return compare
@@ -97,8 +90,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, *, id_col: str = "vec_
 
     Equal vectors are joined into one row with a count first.  A bounded random
     sample gives the pivots, at most ``max_pivots``.  Each pair of vectors within
-    reach meets in exactly one cell; a large cell is cut into blocks that are
-    compared pair by pair, so no task holds more than two blocks.
+    reach meets in exactly one cell, where one of them at least is at home.  The
+    rows at home in a cell and its visitors are cut into blocks; each block of rows at
+    home is compared with every other block, so no task holds more than two.
     """
     value = F.col(vector_col)
     usable = F.coalesce((F.size(value) > 0) & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v)
@@ -115,9 +109,13 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, *, id_col: str = "vec_
     if picked:
         dealt = materialise(distinct.select("id", "copies", "vector").mapInPandas(
             _deal(_unit([r.vector for r in picked]), math.sqrt(2 - 2 * least)), DEALT), "vectors")
-        blocks = dealt.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        spread = dealt.drop("block").join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        paired = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+        blocks = dealt.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("homes"),
+                                           F.ceil(F.count_if(~F.col("home")) / BLOCK).cast("int").alias("visits")).where("homes > 0")
+        draw = F.xxhash64("id")
+        spread = dealt.drop("block").join(blocks, "cell").withColumn(
+            "block", F.when(F.col("home"), F.pmod(draw, "homes")).otherwise(F.col("homes") + F.pmod(draw, "visits")).cast("int"))
+        partners = F.col("homes") + F.when(F.col("home"), F.col("visits")).otherwise(0)
+        paired = spread.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         found = materialise(paired.groupBy("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
                             .applyInPandas(_compare(least), FOUND), "vectors")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
