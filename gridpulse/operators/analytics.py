@@ -154,12 +154,13 @@ def grid_power_layer(snapshot: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cities"), F.sum("power").alias("power")))
 
 
-def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Groups cities with similar load profiles by k-means.
 
     Each city is described by its mean, spread, peak and trend of window
     power, standardised across cities.  Spark's k-means iterates until the
-    centres move less than its tolerance, i.e. until assignments settle.
+    centres move less than its tolerance, i.e. until assignments settle; if they
+    haven't after ``max_iter`` rounds, that is an error.
     One row per city: its cluster and the features used.
     """
     from pyspark.ml.clustering import KMeans
@@ -176,6 +177,8 @@ def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter:
         .fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"clusters still change after {max_iter} rounds")
     return model.transform(scaled).select("city_id", F.col("cluster").cast("int").alias("cluster"),
                                           "windows", *cols)
 

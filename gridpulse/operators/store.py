@@ -116,29 +116,23 @@ def orphan_windows(writes: DataFrame, marks: DataFrame) -> DataFrame:
             .groupBy("timewindow").agg(F.count(F.lit(1)).alias("cities")))
 
 
-def backfill_rows(recomputed: DataFrame, stored: DataFrame, first, last) -> DataFrame:
-    """Rows to append when recomputing windows ``first <= timewindow <= last``.
+def backfill_rows(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The writes that bring ``stored`` up to date with recomputed window rows.
 
-    Each recomputed row is stamped with ``written_at = timewindow`` and one
-    new batch id above every stored one.  Rows equal to the current stored
-    row of their key (same attributes, power and written_at) are left out,
-    so running a backfill again over the same range appends nothing.
+    A row is left out if the current row of its key has the same attributes and power.  The
+    others share a ``written_at`` and a ``batch_id`` above all stored ones, so they
+    win the upsert, and running a backfill again appends nothing.
     """
-    lo, hi = as_timestamp(first), as_timestamp(last)
-    in_range = (F.col("timewindow") >= lo) & (F.col("timewindow") <= hi)
-    rows = recomputed.where(in_range).select(*schemas.WINDOW_ROW)
-    current = upsert_by_key(stored.where(in_range)).select(
-        *[F.col(c).alias(f"_c_{c}") for c in schemas.STORED_COLUMNS])
-    same = F.col("timewindow") == F.col("_c_timewindow")
-    same = same & (F.col("city_id") == F.col("_c_city_id")) & (F.col("_c_written_at") == F.col("timewindow"))
-    for c in ("lat", "lon", "name", "area", "population"):
-        same = same & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
-    same = same & (F.abs(F.col("power") - F.col("_c_power"))
-                   <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("power"))))
-    fresh = rows.join(current, same, "left_anti")
-    next_batch = stored.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).scalar()
-    return fresh.select(*schemas.WINDOW_ROW, F.col("timewindow").alias("written_at"),
-                        next_batch.cast("long").alias("batch_id"))
+    current = upsert_by_key(stored).select(*[F.col(c).alias(f"_{c}") for c in schemas.WINDOW_ROW])
+    same = (F.col("timewindow") == F.col("_timewindow")) & (F.col("city_id") == F.col("_city_id")) \
+        & (F.abs(F.col("power") - F.col("_power")) <= 1e-6)
+    for c in schemas.ATTRIBUTES:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    moment = F.coalesce(stored.agg(F.max("written_at") + F.expr("interval 1 millisecond")).scalar(),
+                        recomputed.agg(F.max("timewindow")).scalar())
+    batch = F.coalesce(stored.agg(F.max("batch_id") + 1).scalar(), F.lit(0))
+    return recomputed.join(current, same, "left_anti").select(
+        *schemas.WINDOW_ROW, moment.alias("written_at"), batch.cast("long").alias("batch_id"))
 
 
 def write_latency(writes: DataFrame) -> DataFrame:

@@ -75,30 +75,3 @@ def enriched_windows(readings: DataFrame, cities: DataFrame, size="15 seconds",
     """Sliding sums flattened into the stored eight-column window row."""
     sums = sliding_power(readings, size, slide)
     return attach_attributes(sums, cities).select(*schemas.WINDOW_ROW)
-
-
-def sliding_power_of_messages(messages: DataFrame, size="15 seconds", slide="1 second") -> DataFrame:
-    """``sliding_power`` of the decodable messages, straight from the message table.
-
-    Copies of a message share its city and second, so the decoded rows are
-    hash-partitioned once by (city, second): removing copies and summing
-    per second then need no further exchange, and only the per-second sums
-    are spread over windows and shuffled again.  Undecodable messages are
-    dropped after the copies are removed, above the aggregate, so the
-    decoding is not repeated inside a pushed-down filter.
-    """
-    from gridpulse.sources.messages import classify_messages
-
-    _, slide_us, steps = window_steps(size, slide)
-    classified = classify_messages(messages).select(
-        *schemas.MESSAGE_ID, "city_id", floor_div(F.unix_micros("ts"), slide_us).alias("slot"),
-        F.col("value_kw").alias("v"), F.col("reason").isNull().alias("ok"))
-    unique = (classified.repartition("city_id", "slot")
-              .groupBy("city_id", "slot", *schemas.MESSAGE_ID)
-              .agg(F.first("v").alias("v"), F.first("ok").alias("ok")))
-    per_slot = unique.where(F.col("ok")).groupBy("city_id", "slot").agg(F.sum("v").alias("v"))
-    fanned = per_slot.select(
-        "city_id", "v", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + steps)).alias("end_slot"))
-    return (fanned.groupBy("end_slot", "city_id").agg(F.sum("v").alias("power"))
-            .select(F.timestamp_micros(F.col("end_slot") * F.lit(slide_us)).alias("timewindow"),
-                    "city_id", "power"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
+from gridpulse.functions.timeutil import as_timestamp, before
 from gridpulse.operators import store, windows
 from gridpulse.sources import messages as msg
 from gridpulse.sources import window_store
@@ -75,28 +76,28 @@ def write_latest_marker(spark: SparkSession, base: str) -> DataFrame:
 def compact_series(spark: SparkSession, base: str) -> DataFrame:
     """Rewrites the live rows into a new by-time table and reads it back."""
     path = new_run_dir(spark, "compacted_power_by_time")
-    window_store.write_by_time(store.expire_rows(_writes(spark, base)), path)
+    window_store.write_compacted(store.expire_rows(_writes(spark, base)), path)
     return window_store.read_store(spark, path).select(*schemas.STORED_COLUMNS)
 
 
-def backfill_windows(spark: SparkSession, base: str, store_path: str, first, last) -> DataFrame:
-    """Recomputes window rows from the messages of ``base`` for the range
-    ``first..last`` and appends the changed ones to the by-time table at
-    ``store_path``.  Returns the appended rows."""
+def backfill_windows(spark: SparkSession, base: str, store_path: str, first=None, last=None) -> DataFrame:
+    """Recomputes the windows ``first <= timewindow <= last`` from the messages of ``base``
+    (by default all) and appends what has changed to the by-time table at ``store_path``.
+    Returns the current row of every recomputed key."""
     use_utc(spark)
-    recomputed = windows.enriched_windows(msg.decode_readings(read_messages(spark, base)),
-                                          read_cities(spark, base))
-    stored = window_store.read_store(spark, store_path)
-    rows = store.backfill_rows(recomputed, stored, first, last).persist()
-    try:
-        batch = rows.select("batch_id").limit(1).collect()
-        if not batch:
-            return spark.createDataFrame([], schemas.STORED_WINDOW)
-        window_store.write_by_time(rows, store_path)
-        batch_id = batch[0][0]
-    finally:
-        rows.unpersist()
-    return window_store.read_store(spark, store_path).where(F.col("batch_id") == batch_id)
+    messages, asked = read_messages(spark, base), F.lit(True)
+    if first is not None:
+        messages = messages.where(F.col("timestamp") >= before(as_timestamp(first), "15 seconds"))
+        asked = asked & (F.col("timewindow") >= as_timestamp(first))
+    if last is not None:
+        messages = messages.where(F.col("timestamp") < as_timestamp(last))
+        asked = asked & (F.col("timewindow") <= as_timestamp(last))
+    path = new_run_dir(spark, "recomputed_windows")
+    windows.enriched_windows(msg.decode_readings(messages), read_cities(spark, base)).where(asked).write.parquet(path)
+    recomputed = spark.read.parquet(path)
+    window_store.write_by_time(store.backfill_rows(recomputed, window_store.read_store(spark, store_path)), store_path)
+    return store.upsert_by_key(window_store.read_store(spark, store_path)).join(
+        recomputed.select(*schemas.WINDOW_KEY), schemas.WINDOW_KEY, "left_semi").select(*schemas.STORED_COLUMNS)
 
 
 def write_latency(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ per-row JVM expression with no Python on the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
@@ -92,10 +92,11 @@ def scan_cities(cities: DataFrame) -> DataFrame:
     return cities.select(*schemas.CITY_COLUMNS)
 
 
-def read_city_csv(spark, path: str) -> DataFrame:
-    """Headerless master-data CSV files read with the file field order."""
-    file_schema = ", ".join(f"{c} {t}" for c, t in zip(
-        schemas.CITY_FILE_ORDER, ["BIGINT", "FLOAT", "FLOAT", "FLOAT", "STRING", "INT"]))
-    raw = (spark.read.schema(file_schema).option("header", "false").option("quote", '"')
-           .option("escape", '"').option("mode", "DROPMALFORMED").csv(path))
-    return raw.select(*schemas.CITY_COLUMNS)
+def read_city_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantine) of master-data CSV files, as ``load_city_feed`` gives them.
+
+    ``line_no`` only orders the lines of a file here; it may leave numbers out.
+    """
+    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"),
+                                         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    return load_city_feed(lines)

@@ -1,9 +1,9 @@
 """Broker messages: decoding into readings, quarantine, copies and encoding.
 
 Messages are identified by (topic, partition, offset); a redelivered copy
-repeats an identity with identical content.  Decoding is a narrow,
-per-row projection, so it runs before any de-duplication: the shuffle that
-removes copies then moves the narrow decoded row, never the payload.
+repeats an identity with identical content.  Messages are dealt by identity once,
+which brings copies together and spreads the decoding over the cluster, however few
+files hold them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
-from gridpulse.config import spread
 from gridpulse.functions.payload import REJECT_REASONS, decode_payloads
 
 
@@ -20,7 +19,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """One row per input row: identity, ts, reason (null when decodable), the
     raw payload of undecodable messages only, and the typed reading fields.
     Copies are not removed here."""
-    base = spread(messages).select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "value")
+    base = messages.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "value")
     decoded = decode_payloads(base, "value")
     return decoded.select(
         "topic", "partition", "offset", "ts", "reason",
@@ -35,12 +34,11 @@ def message_identities(messages: DataFrame) -> DataFrame:
     """One row per message identity: its decoding and ``rows``, the number of
     table rows (deliveries) at that identity.
 
-    The payload is decoded before the shuffle and only undecodable payloads
-    travel with it.  The reason travels as a small integer code, so jobs
+    The payload is decoded after the only shuffle.  The reason is kept as a small integer code, so jobs
     that need only numeric fields aggregate in a hash table.  Filters on the decoding are applied above this
     aggregate, so the decoder runs once per row.
     """
-    classified = classify_messages(messages)
+    classified = classify_messages(messages.repartition(*schemas.MESSAGE_ID))
     code = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason")),
                       F.lit(0)).cast("int")
     coded = classified.select(*[c for c in classified.columns if c != "reason"], code.alias("reason_code"))

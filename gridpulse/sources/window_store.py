@@ -1,12 +1,13 @@
 """Writing the window store: a by-time table, a by-city table and the marker.
 
-Both tables are Parquet folders partitioned by ``batch_id``, written with
-dynamic partition overwrite: writing a batch again replaces exactly that
-batch's folder, so a replayed micro-batch never adds copies.  Within a
-batch the by-time table is clustered by window time and the by-city table
-by city with the newest window first, so the Parquet row-group statistics
-let a lookup skip what it does not need.  A batch holds at most one row
-per city and window, so one task per batch stays bounded.
+The by-time table has a folder per hour of window time, the by-city table one per
+group of cities, and both have a folder per batch in it.  A lookup by time or by city
+opens only the folders that can hold its rows.  Inside a file, rows are sorted by window time,
+or by city with the newest window first.
+
+Tables are written with dynamic partition overwrite, so a replayed micro-batch, which has
+the same rows again, replaces its folders and never adds copies.  A batch that covers much
+time, such as a backlog, is written by many tasks.
 
 The marker is a one-row table replaced (never appended) after a batch's
 rows are written; a replay of an older batch never moves it back.
@@ -14,34 +15,74 @@ rows are written; a replay of an older batch never moves it back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
+from gridpulse.functions.timeutil import as_timestamp
+
+
+#: Folders that the by-city table spreads its cities over.
+CITY_GROUPS = 4
+#: Seconds of window time that one task writes.
+TASK_SECONDS = 600
+
 
+def _hour(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600).cast("int")
 
-def _write_batches(rows: DataFrame, path: str, order: list) -> None:
-    (rows.select(*schemas.STORED_COLUMNS)
-     .repartition("batch_id")
-     .dropDuplicates()
-     .sortWithinPartitions("batch_id", *order)
+
+def _city_group(city: Column) -> Column:
+    return F.pmod(city, F.lit(CITY_GROUPS)).cast("int")
+
+
+def _write(rows: DataFrame, path: str, folders: list[str], order: list) -> None:
+    (rows.withColumn("_task", F.floor(F.unix_seconds("timewindow") / TASK_SECONDS))
+     .repartition(*folders, "_task").dropDuplicates().drop("_task")
+     .sortWithinPartitions(*folders, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*folders).parquet(path))
 
 
 def write_by_time(rows: DataFrame, path: str) -> None:
-    """Store rows clustered by window time, replacing the batches they belong to."""
-    _write_batches(rows, path, ["timewindow", "city_id"])
+    """Store rows by window time, replacing the batches they belong to."""
+    _write(rows.select(*schemas.STORED_COLUMNS, _hour(F.col("timewindow")).alias("hour")), path,
+           ["hour", "batch_id"], ["timewindow", "city_id"])
 
 
 def write_by_city(rows: DataFrame, path: str) -> None:
-    """Store rows clustered by city, newest window first, replacing their batches."""
-    _write_batches(rows, path, ["city_id", F.desc("timewindow")])
+    """Store rows by city, newest window first, replacing their batches."""
+    _write(rows.select(*schemas.STORED_COLUMNS, _city_group(F.col("city_id")).alias("city_group")), path,
+           ["city_group", "batch_id"], ["city_id", F.desc("timewindow")])
+
+
+def write_compacted(rows: DataFrame, path: str) -> None:
+    """Store rows by window time in a new table whose files each hold the rows of many batches."""
+    _write(rows.select(*schemas.STORED_COLUMNS, _hour(F.col("timewindow")).alias("hour")), path,
+           ["hour"], ["timewindow", "city_id"])
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.STORED_WINDOW).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """A by-time or by-city table read back with the stored columns."""
-    return spark.read.schema(schemas.STORED_WINDOW).parquet(path).select(*schemas.STORED_COLUMNS)
+    return _read(spark, path).select(*schemas.STORED_COLUMNS)
+
+
+def read_times(spark: SparkSession, path: str, first, last) -> DataFrame:
+    """Rows of a by-time table with ``first <= timewindow <= last``; other hours aren't opened."""
+    low, high = as_timestamp(first), as_timestamp(last)
+    return _read(spark, path).where(F.col("hour").between(_hour(low), _hour(high)) & F.col("timewindow").between(low, high)) \
+        .select(*schemas.STORED_COLUMNS)
+
+
+def read_city(spark: SparkSession, path: str, city_id: int) -> DataFrame:
+    """Rows of one city in a by-city table; other groups of cities aren't opened."""
+    city = F.lit(city_id).cast("long")
+    return _read(spark, path).where((F.col("city_group") == _city_group(city)) & (F.col("city_id") == city)) \
+        .select(*schemas.STORED_COLUMNS)
 
 
 def read_marker(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
+from gridpulse.streaming.ingest import with_trigger
 
 
 def city_state(window_rows: DataFrame) -> DataFrame:
@@ -38,15 +39,5 @@ def run_city_state(spark: SparkSession, by_time_table: str, root: str, trigger:
             .parquet(by_time_table).select("city_id", "timewindow", "power"))
     writer = (city_state(rows).writeStream.outputMode("complete").foreachBatch(StateTableWriter(f"{root}/state"))
               .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = _with_trigger(writer, trigger)
+    writer = with_trigger(writer, trigger)
     return writer.start()
-
-
-def _with_trigger(writer, trigger: str | None):
-    """``None`` runs micro-batches back to back; ``'available_now'`` processes
-    what is there and stops; any other value is a processing-time interval."""
-    if trigger is None:
-        return writer
-    if trigger == "available_now":
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)

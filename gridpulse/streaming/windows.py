@@ -1,14 +1,9 @@
 """Continuous sliding-window sums and the continuous store-writing job.
 
-Window closing and late data.  Each decoded reading is expanded into the
-``size / slide`` window ends T it belongs to, and the watermark is declared
-on T with a delay of ``size + D``.  Since the newest window end of a
-reading at ts lies ``size`` after it, the watermark on T equals the newest
-reading time minus D, so a window is emitted once its end T is at or below
-that watermark.  Every expanded row is judged on its own: a late reading is
-dropped from windows already emitted and still counted in windows that are
-open.  Redelivered copies are removed per (message, window end) by a
-de-duplication whose state is evicted by the same watermark.
+A window is emitted once its end is at or below the watermark, the newest reading time
+minus a delay.  Late readings are judged window by window: one is dropped from the windows
+already emitted and still counted in those that are open.  For that, copies are
+removed per message and window, in a state that the same watermark evicts.
 """
 
 from __future__ import annotations
@@ -17,31 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
-from gridpulse.functions.timeutil import floor_div, interval_string, to_micros
+from gridpulse.functions.timeutil import interval_string
 from gridpulse.operators.windows import attach_attributes, window_steps
 from gridpulse.sources import window_store
 from gridpulse.streaming.ingest import decoded_stream, run_quarantine, with_trigger
 
 
-def _expanded(readings: DataFrame, size, slide) -> DataFrame:
-    _, slide_us, steps = window_steps(size, slide)
-    slot = floor_div(F.unix_micros("ts"), slide_us)
-    ends = F.explode(F.sequence(slot + 1, slot + steps))
-    return readings.select(*schemas.MESSAGE_ID, "city_id", "value", ends.alias("_end")) \
-        .select(*schemas.MESSAGE_ID, "city_id", "value",
-                F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("timewindow"))
-
-
 def stream_sliding_power(readings: DataFrame, size="15 seconds", slide="1 second",
                          delay="0 seconds") -> DataFrame:
     """Streaming (timewindow, city_id, power), each window emitted once in
     append mode when the watermark (newest reading time minus ``delay``)
     reaches its end."""
-    slack = interval_string(f"{(to_micros(size) + to_micros(delay)) // 1000} ms")
-    rows = (_expanded(readings, size, slide)
-            .withWatermark("timewindow", slack)
-            .dropDuplicates([*schemas.MESSAGE_ID, "timewindow"]))
-    return rows.groupBy("timewindow", "city_id").agg(F.sum("value").alias("power"))
+    window_steps(size, slide)
+    rows = (readings.withWatermark("ts", interval_string(delay))
+            .select(*schemas.MESSAGE_ID, "city_id", "value",
+                    F.window("ts", interval_string(size), interval_string(slide)).alias("window"))
+            .dropDuplicates([*schemas.MESSAGE_ID, "window"]))
+    return (rows.groupBy("window", "city_id").agg(F.sum("value").alias("power"))
+            .select(F.col("window.end").alias("timewindow"), "city_id", "power"))
 
 
 def run_sliding_power(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,

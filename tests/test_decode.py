@@ -63,14 +63,18 @@ def test_encode_round_trip(spark):
         assert set(fields) == {"id", "name", "lat", "lon", "population", "area", "powerConsumptionDiff"}
 
 
-def test_message_level_sums_equal_reading_sums(spark):
+def test_sums_count_a_repeated_message_once(spark):
     from gridpulse.operators import windows
-    base = messages(spark, PAYLOADS)
-    # The same messages delivered twice, plus made-up readings spread over time.
-    extra = [(None, ('{"id":%d,"powerConsumptionDiff":%d.25}' % (i % 3, i)).encode(), "t", 1, i,
-              TS + dt.timedelta(milliseconds=700 * i), 0) for i in range(40)]
-    schema = base.schema
-    df = base.unionByName(base).unionByName(spark.createDataFrame(extra, schema))
-    a = sorted(tuple(r) for r in windows.sliding_power_of_messages(df).collect())
-    b = sorted(tuple(r) for r in windows.sliding_power(msg.decode_readings(df)).collect())
-    assert len(a) == len(b) and all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-9 for x, y in zip(a, b))
+    # Made-up readings spread over time, each delivered twice, among undecodable messages.
+    sent = [(i % 3, i + 0.25, 700 * i) for i in range(40)]
+    rows = [(None, ('{"id":%d,"powerConsumptionDiff":%s}' % (city, value)).encode(), "t", 1, i,
+             TS + dt.timedelta(milliseconds=ms), 0) for i, (city, value, ms) in enumerate(sent)]
+    bad = messages(spark, ["{", None, "[]"])
+    df = spark.createDataFrame(rows + rows, bad.schema).unionByName(bad)
+    want = {}
+    for city, value, ms in sent:
+        for end in range(ms // 1000 + 1, ms // 1000 + 16):
+            want[end, city] = want.get((end, city), 0) + value
+    got = {((r.timewindow - TS).total_seconds(), r.city_id): r.power
+           for r in windows.sliding_power(msg.decode_readings(df)).collect()}
+    assert got == want

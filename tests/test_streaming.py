@@ -54,6 +54,19 @@ def test_late_readings_count_only_in_open_windows(spark):
     assert got == want
 
 
+def test_windows_close_by_the_exact_watermark(spark):
+    """With the newest reading at 10.9 s and a delay of 0.5 s, the window that ends at 10 s is complete."""
+    folder = tempfile.mkdtemp()
+    os.makedirs(f"{folder}/src")
+    _write_batch(spark, folder, "one", list(enumerate([(0, 1, 1), (10900, 1, 2)])))
+    q = windows.run_sliding_power(spark, message_stream(spark, f"{folder}/src"), f"{folder}/sums", f"{folder}/ck",
+                                  delay="500 ms")
+    q.processAllAvailable()
+    q.stop()
+    ends = [(r.timewindow - BASE).total_seconds() for r in spark.read.parquet(f"{folder}/sums").collect()]
+    assert sorted(ends) == list(range(1, 11))
+
+
 def test_stream_equals_batch_on_closed_windows(spark, data_root):
     base = f"{data_root}/sf0.001"
     run = tempfile.mkdtemp()
