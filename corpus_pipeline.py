@@ -18,9 +18,9 @@ from gridpulse.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that don't resemble the texts labelled as good and harmless."""
-    good = read_table(spark, sf_dir, "labels").where("quality = 1 and toxic = 0")
-    return resample(docs, good).where("kept").select(*docs.columns)
+    """Drop documents that don't resemble the texts labelled as good, or that hold words typical of toxic ones."""
+    labels = read_table(spark, sf_dir, "labels")
+    return resample(docs, labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1")).where("kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

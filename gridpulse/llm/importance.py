@@ -2,7 +2,8 @@
 
 Two generative models of hashed byte n-grams are counted, one over the target texts and one over
 all texts.  A document's log importance weight is the sum, over its n-grams, of the log ratio of
-the two.  Gumbel noise on the weights and a top-k draw a sample without replacement.
+the two.  Gumbel noise on the weights and a top-k draw a sample without replacement.  Texts that hold
+words known from harmful ones take no part in the draw.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridpulse.llm.arrays import text_slices
 from gridpulse.llm.frames import materialise, quoted, without
+from gridpulse.llm.telltale import telltale_words
 
 ADDED = ["log_weight", "kept"]
 
@@ -84,8 +86,15 @@ def _threshold(keys: DataFrame, k: int, rows: int) -> float:
     return inside.agg(F.min("key")).first()[0]
 
 
-def resample(docs: DataFrame, good: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-             share: float | None = None, lost: float = 0.005, n: int = 3, bits: int = 16, max_known: int = 50_000,
+def _sample(labelled: DataFrame, id_col: str, most: int, seed: int) -> np.ndarray:
+    """At most ``most`` of the ids, in a seeded order."""
+    ids = labelled.select(F.col(quoted(id_col)).cast("long").alias("id")).where("id is not null").distinct() \
+        .orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(most).collect()
+    return np.array([r.id for r in ids], np.int64)
+
+
+def resample(docs: DataFrame, good: DataFrame, harmful: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text",
+             share: float | None = None, lost: float = 0.005, lost_to_words: float = 0.005, n: int = 3, bits: int = 16, max_known: int = 50_000,
              seed: int = 11) -> DataFrame:
     """Mark the documents that an importance sample keeps.
 
@@ -94,24 +103,28 @@ def resample(docs: DataFrame, good: DataFrame, *, id_col: str = "doc_id", text_c
     number of documents that weigh at least as much as all but the fraction ``lost`` of them.  ``share`` sets the
     sample's part of all rows instead.  Weights are taken per 1,000 n-grams, so that long texts aren't judged by length.
 
+    ``harmful`` has the ids of documents known to be harmful, sampled alike.  A document with a word or word pair typical
+    of them is never kept, however good the rest of it; about the fraction ``lost_to_words`` of the good ones may have one.
+
     Adds ``log_weight`` and ``kept``; columns of these names are replaced.  Empty and null texts weigh 0.  Rows with
     equal ids and texts share one draw.  Without any known document all weights are 0 and all rows are kept.
     """
-    known = good.select(F.col(quoted(id_col)).cast("long").alias("id")).where("id is not null").distinct() \
-        .orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_known).collect()
-    known = np.array([r.id for r in known], np.int64)
+    known = _sample(good, id_col, max_known, seed)
     held_out = np.arange(len(known)) % 5 == 4
     weigh = importance_weights(docs, known[~held_out], id_col=id_col, text_col=text_col, n=n, bits=bits)
+    banned = _sample(harmful, id_col, max_known, seed) if harmful is not None else known[:0]
+    tells = telltale_words(docs, banned, known[~held_out], known[held_out], id_col=id_col, text_col=text_col, lost=lost_to_words)
     # drawn from the id, so that a repeated task draws the same noise
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(quoted(id_col))), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = without(docs, [a for a in ADDED if a not in (id_col, text_col)]).withColumn("log_weight", weigh(F.col(quoted(text_col)))) \
-        .withColumn("_key", F.round(F.col("log_weight") - F.log(-F.log(uniform)), 6))
+        .withColumn("_key", F.when(~tells(F.col(quoted(text_col))), F.round(F.col("log_weight") - F.log(-F.log(uniform)), 6)))
     keys = materialise(weighed.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col("_key").alias("key"), "log_weight"), "resample")
-    rows = keys.count()
+    rows, keys = keys.count(), keys.where("key is not null")
+    harmless = keys.count()
     if share is None:
         like = docs.sparkSession.createDataFrame([(int(i),) for i in known[held_out]], "id long")
         least = keys.join(like, "id").agg(F.percentile("log_weight", F.lit(lost))).first()[0]
-        size = rows if least is None else keys.where(F.col("log_weight") >= least).count()
+        size = harmless if least is None else keys.where(F.col("log_weight") >= least).count()
     else:
         size = round(share * rows)
-    return weighed.withColumn("kept", F.col("_key") >= _threshold(keys, size, rows)).drop("_key")
+    return weighed.withColumn("kept", F.coalesce(F.col("_key") >= _threshold(keys, size, harmless), F.lit(False))).drop("_key")

@@ -16,9 +16,10 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that resemble those labelled as good and harmless."""
-    labels = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
-    return importance.resample(read_table(spark, folder, "documents"), labels).select("doc_id", "log_weight", "kept")
+    """Documents that resemble those labelled as good and hold no words typical of those labelled as toxic."""
+    labels = read_table(spark, folder, "labels")
+    marked = importance.resample(read_table(spark, folder, "documents"), labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1"))
+    return marked.select("doc_id", "log_weight", "kept")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,23 @@ def test_held_out_accuracy(spark):
     assert importance.resample(docs, known, share=0.25).where("kept").count() == 200
 
 
+def test_one_harmful_word_in_a_good_text(spark):
+    draw = random.Random(3)
+    plain = ["river", "stone", "meadow", "cloud", "and", "the", "old", "bridge"]
+
+    def text(i):  # made up for the test: "blorg" stands for an insult, and so does the pair "old stone"
+        words = [draw.choice(plain[:-2]) for _ in range(300)]
+        if i % 5 == 0:
+            words[draw.randrange(300)] = "Blorg!" if i % 2 else "old stone"
+        return " ".join(words + ["stone bridge, old"])
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1000)] + [(None, None)], "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in range(600) if i % 5], "doc_id long")
+    harmful = spark.createDataFrame([(i,) for i in range(0, 600, 5)], "doc_id long")
+    kept = {r.doc_id: r.kept for r in importance.resample(docs, good, harmful).collect()}
+    assert not any(kept[i] for i in range(600, 1000, 5))
+    assert sum(kept[i] for i in range(600, 1000) if i % 5) >= 0.97 * 320
+
+
 @pytest.mark.parametrize("run", [jaccard_join.near_duplicates, passage_dedup.remove_repeated_passages, byte_dedup.remove_repeated_bytes,
                                  lambda d: line_dedup.remove_shared_lines(d, 2), lambda d: importance.resample(d, d)])
 def test_empty_table(spark, run):
