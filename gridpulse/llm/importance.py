@@ -48,6 +48,7 @@ def _count(target: np.ndarray, n: int, bits: int):
 def importance_weights(docs: DataFrame, target: np.ndarray, *, id_col: str, text_col: str, n: int, bits: int):
     """A function of a text column that gives the log importance weight of each text, per 1,000 n-grams.
 
+    Also gives the root mean square of what single n-grams of target texts weigh, on the same scale.
     ``target`` has the ids of the target documents; all texts count for the other model.  The models have
     2 ** ``bits`` entries whatever the size of the corpus.
     """
@@ -57,8 +58,8 @@ def importance_weights(docs: DataFrame, target: np.ndarray, *, id_col: str, text
     every, wanted = np.ones(1 << bits), np.ones(1 << bits)
     every[counts.bucket] += counts.every
     wanted[counts.bucket] += counts.target
-    ratio = docs.sparkSession.sparkContext.broadcast(
-        np.log(wanted / wanted.sum()) - np.log(every / every.sum()) if len(target) else np.zeros(1 << bits))
+    ratios = np.log(wanted / wanted.sum()) - np.log(every / every.sum()) if len(target) else np.zeros(1 << bits)
+    ratio = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
@@ -68,7 +69,7 @@ def importance_weights(docs: DataFrame, target: np.ndarray, *, id_col: str, text
             total = np.bincount(row, weights=ratio.value[bucket], minlength=last - first)
             found.append(1000 * total / np.maximum(1, np.bincount(row, minlength=last - first)))
         return pa.array(np.round(np.concatenate(found), 6))
-    return weigh
+    return weigh, 1000 * float(np.sqrt(np.average(ratios ** 2, weights=wanted)))
 
 
 def _threshold(keys: DataFrame, k: int, rows: int) -> float:
@@ -102,6 +103,8 @@ def resample(docs: DataFrame, good: DataFrame, harmful: DataFrame | None = None,
     fifths of it make the target model.  The rest shows how much such texts weigh: the sample is as large as the
     number of documents that weigh at least as much as all but the fraction ``lost`` of them.  ``share`` sets the
     sample's part of all rows instead.  Weights are taken per 1,000 n-grams, so that long texts aren't judged by length.
+    The mean over a few n-grams says little, so without a ``share`` each document is judged by its weight plus twice
+    the sampling error for its length.  Texts without any n-gram are kept then.
 
     ``harmful`` has the ids of documents known to be harmful, sampled alike.  A document with a word or word pair typical
     of them is never kept, however good the rest of it; about the fraction ``lost_to_words`` of the good ones may have one.
@@ -111,20 +114,23 @@ def resample(docs: DataFrame, good: DataFrame, harmful: DataFrame | None = None,
     """
     known = _sample(good, id_col, max_known, seed)
     held_out = np.arange(len(known)) % 5 == 4
-    weigh = importance_weights(docs, known[~held_out], id_col=id_col, text_col=text_col, n=n, bits=bits)
+    weigh, spread = importance_weights(docs, known[~held_out], id_col=id_col, text_col=text_col, n=n, bits=bits)
     banned = _sample(harmful, id_col, max_known, seed) if harmful is not None else known[:0]
     tells = telltale_words(docs, banned, known[~held_out], known[held_out], id_col=id_col, text_col=text_col, lost=lost_to_words)
     # drawn from the id, so that a repeated task draws the same noise
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(quoted(id_col))), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    # neighbouring n-grams overlap, so only every n-th counts as a draw of its own
+    draws = F.greatest(F.lit(1), F.octet_length(F.col(quoted(text_col))) - (n - 1)) / n
+    judged = F.col("log_weight") + (2 * spread / F.sqrt(draws) if share is None else F.lit(0.0))
     weighed = without(docs, [a for a in ADDED if a not in (id_col, text_col)]).withColumn("log_weight", weigh(F.col(quoted(text_col)))) \
-        .withColumn("_key", F.when(~tells(F.col(quoted(text_col))), F.round(F.col("log_weight") - F.log(-F.log(uniform)), 6)))
-    keys = materialise(weighed.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col("_key").alias("key"), "log_weight"), "resample")
+        .withColumn("_key", F.when(~tells(F.col(quoted(text_col))), F.round(judged - F.log(-F.log(uniform)), 6)))
+    keys = materialise(weighed.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col("_key").alias("key"), judged.alias("judged")), "resample")
     rows, keys = keys.count(), keys.where("key is not null")
     harmless = keys.count()
     if share is None:
         like = docs.sparkSession.createDataFrame([(int(i),) for i in known[held_out]], "id long")
-        least = keys.join(like, "id").agg(F.percentile("log_weight", F.lit(lost))).first()[0]
-        size = harmless if least is None else keys.where(F.col("log_weight") >= least).count()
+        least = keys.join(like, "id").agg(F.percentile("judged", F.lit(lost))).first()[0]
+        size = harmless if least is None else keys.where(F.col("judged") >= least).count()
     else:
         size = round(share * rows)
     return weighed.withColumn("kept", F.coalesce(F.col("_key") >= _threshold(keys, size, harmless), F.lit(False))).drop("_key")

@@ -96,6 +96,18 @@ def test_held_out_accuracy(spark):
     assert importance.resample(docs, known, share=0.25).where("kept").count() == 200
 
 
+def test_short_texts_are_judged_with_their_sampling_error(spark):
+    draw = random.Random(4)
+    good = lambda: " ".join(draw.choice(["river", "stone", "meadow", "cloud", "and", "the"]) for _ in range(60))
+    bad = lambda: " ".join(draw.choice(["BUY!!", "$$$", "CLICK>>", "the"]) for _ in range(60))
+    short = dict(enumerate(["the", "and the", "The", "a", "", None], 1000))
+    docs = spark.createDataFrame([(i, bad() if i % 4 == 0 else good()) for i in range(800)] + [*short.items()], "doc_id long, text string")
+    known = spark.createDataFrame([(i,) for i in range(0, 400) if i % 4], "doc_id long")
+    kept = {r.doc_id: r.kept for r in importance.resample(docs, known).collect()}
+    assert all(kept[i] for i in short)
+    assert not any(kept[i] for i in range(0, 800, 4))
+
+
 def test_one_harmful_word_in_a_good_text(spark):
     draw = random.Random(3)
     plain = ["river", "stone", "meadow", "cloud", "and", "the", "old", "bridge"]
