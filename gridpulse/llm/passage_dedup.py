@@ -1,10 +1,10 @@
-"""Remove passages that earlier text already has, with suffix trees cut into groups by prefix.
+"""Remove passages that earlier text already has, by hashes of word windows dealt into groups by prefix.
 
 Every word starts a suffix.  Suffixes are dealt by a prefix of variable length: it
 runs up to the smallest hashed word n-gram among the suffix's first ``window`` words, so
 suffixes that agree on those words always meet, and neighbouring suffixes mostly travel
-together.  A tree is only needed down to ``window`` words.  There its internal nodes are the
-repeats: one suffix of a node comes first, the others repeat it.  Overlapping
+together.  No tree is built: suffixes whose first ``window`` words have the same 64-bit hash make
+a node.  One suffix of a node comes first, the others repeat it.  Overlapping
 repeats join into maximal ones when they return to their documents.
 """
 
