@@ -20,17 +20,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows: first row, last row + 1, UTF-8 bytes and the rows' bounds in them.
 
-    Eight zero bytes follow the last text.  A null text is empty.
+    A run has at most ``size`` bytes, or one text.  Eight zero bytes follow the last text.  A null text is empty.
     """
     column = column.fill_null("").cast(pa.large_string())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         part = data[bounds[first]:bounds[last]]
         yield first, last, np.concatenate([part, np.zeros(8, np.uint8)]), bounds[first:last + 1] - bounds[first]
         first = last

@@ -19,15 +19,19 @@ from gridpulse.llm.frames import materialise, quoted, without
 from gridpulse.llm.telltale import telltale_words
 
 ADDED = ["log_weight", "kept"]
+#: Bytes whose strings are hashed at once, also inside a long text.
+STEP = 1 << 19
 
 
-def _buckets(data: np.ndarray, bounds: np.ndarray, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash bucket of every ``n``-byte string that lies in one text."""
+def _buckets(data: np.ndarray, bounds: np.ndarray, n: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and hash bucket of every ``n``-byte string that lies in one text, so many bytes at a time."""
     grams = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(grams)]
-    inside = np.nonzero(np.arange(len(row)) + n <= bounds[row + 1])[0]
-    hashed = (grams[inside] << np.uint64(64 - 8 * n)) * np.uint64(0x9E3779B97F4A7C15)
-    return row[inside], (hashed >> np.uint64(64 - bits)).astype(np.int64)
+    for first in range(0, int(bounds[-1]), STEP):
+        last = min(first + STEP, int(bounds[-1]))
+        row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(np.clip(bounds, first, last)))
+        inside = np.nonzero(np.arange(first + n, last + n) <= bounds[row + 1])[0].astype(np.int32)
+        hashed = (grams[first:last][inside] << np.uint64(64 - 8 * n)) * np.uint64(0x9E3779B97F4A7C15)
+        yield row[inside], (hashed >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _count(target: np.ndarray, n: int, bits: int):
@@ -36,9 +40,9 @@ def _count(target: np.ndarray, n: int, bits: int):
         for batch in batches:
             chosen = np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), target)
             for first, last, data, bounds in text_slices(batch.column(1)):
-                row, bucket = _buckets(data, bounds, n, bits)
-                counts[0] += np.bincount(bucket, minlength=1 << bits)
-                counts[1] += np.bincount(bucket[chosen[first:last][row]], minlength=1 << bits)
+                for row, bucket in _buckets(data, bounds, n, bits):
+                    counts[0] += np.bincount(bucket, minlength=1 << bits)
+                    counts[1] += np.bincount(bucket[chosen[first:last][row]], minlength=1 << bits)
         used = np.nonzero(counts[0])[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])],
                                          names=["bucket", "every", "target"])
@@ -65,9 +69,11 @@ def importance_weights(docs: DataFrame, target: np.ndarray, *, id_col: str, text
     def weigh(texts: pa.Array) -> pa.Array:
         found = [np.zeros(0)]
         for first, last, data, bounds in text_slices(texts):
-            row, bucket = _buckets(data, bounds, n, bits)
-            total = np.bincount(row, weights=ratio.value[bucket], minlength=last - first)
-            found.append(1000 * total / np.maximum(1, np.bincount(row, minlength=last - first)))
+            total, number = np.zeros(last - first), np.zeros(last - first, np.int64)
+            for row, bucket in _buckets(data, bounds, n, bits):
+                total += np.bincount(row, weights=ratio.value[bucket], minlength=last - first)
+                number += np.bincount(row, minlength=last - first)
+            found.append(1000 * total / np.maximum(1, number))
         return pa.array(np.round(np.concatenate(found), 6))
     return weigh, 1000 * float(np.sqrt(np.average(ratios ** 2, weights=wanted)))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridpulse.config import new_run_dir
-from gridpulse.llm import (byte_dedup, decontamination, importance, jaccard_join, line_dedup, mixing, passage_dedup, sharding,
-                           vector_join, warc)
+from gridpulse.llm import (byte_dedup, decontamination, importance, jaccard_join, language_model, line_dedup, mixing, passage_dedup,
+                           sharding, vector_join, warc)
 from gridpulse.sources.tables import read_table
 
 
@@ -68,3 +68,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC bundles and read the records back."""
     index = warc.write_bundles(read_table(spark, folder, "pages"), new_run_dir(spark, "archive"))
     return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model learnt from nine tenths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out).select("doc_id", *language_model.ADDED)

@@ -16,6 +16,8 @@ from gridpulse.llm.arrays import runs, text_slices, word_codes, words
 from gridpulse.llm.frames import materialise, quoted
 
 _UNWANTED, _WANTED, _HELD_OUT = 0, 1, 2
+#: Bytes of text whose terms are looked at together.
+SLICE = 1 << 19
 #: ASCII letters in lower case, digits and all bytes of other letters; a blank for the rest.
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower()], np.uint8)
 
@@ -49,7 +51,7 @@ def _count(known: np.ndarray | None):
     """Number of texts that have each term; of the ``known`` terms only, if given."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, bounds in text_slices(batch.column(0)):
+            for _, _, data, bounds in text_slices(batch.column(0), SLICE):
                 row, codes = _terms(data, bounds)
                 if known is not None:
                     found, _ = _places(codes, known)
@@ -89,7 +91,7 @@ def telltale_words(docs: DataFrame, unwanted: np.ndarray, wanted: np.ndarray, he
     @F.arrow_udf("double")
     def strongest(column: pa.Array) -> pa.Array:
         top = [np.zeros(0)]
-        for first, last, data, bounds in text_slices(column):
+        for first, last, data, bounds in text_slices(column, SLICE):
             row, codes = _terms(data, bounds)
             found, at = _places(codes, known)
             top.append(np.zeros(last - first))
@@ -108,7 +110,7 @@ def telltale_words(docs: DataFrame, unwanted: np.ndarray, wanted: np.ndarray, he
     def tells(column: pa.Array) -> pa.Array:
         telling, first_bits = model.value
         told = [np.zeros(0, bool)]
-        for first, last, data, bounds in text_slices(column):
+        for first, last, data, bounds in text_slices(column, SLICE):
             row, codes = _terms(data, bounds)
             maybe = np.nonzero(first_bits[codes.view(np.uint64) >> np.uint64(44)])[0]
             found, _ = _places(codes[maybe], telling)
