@@ -12,11 +12,11 @@ city present in every window never concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
-from gridpulse.functions.timeutil import as_timestamp, before
+from gridpulse.functions.timeutil import as_timestamp, before, floor_div, to_micros
 
 DEFAULT_TTL = "3600 seconds"
 
@@ -165,3 +165,63 @@ def late_corrections(writes: DataFrame) -> DataFrame:
         F.col("last.power").alias("final_power"),
         (F.col("last.power") - F.col("first.power")).alias("correction"),
         (F.col("last.batch_id") - F.col("first.batch_id")).alias("batches_later"))
+
+
+def city_attribute_history(writes: DataFrame, chunk: str = "600 seconds") -> DataFrame:
+    """Versions of each city's attributes: runs of successive writes that agree on all of them.
+
+    One row per version, numbered from 1 for each city, valid from its first write until that of the next version.  A
+    return to earlier values is a new version.  Writes are first compared with their predecessor inside chunks of time.
+    Only those that differ from it, and the first of each chunk, are then put in order for the whole city.
+    """
+    attributes = F.struct(*schemas.ATTRIBUTES)
+    made = ["written_at", "batch_id", "timewindow", "now"]
+    part = floor_div(F.unix_micros("written_at"), to_micros(chunk))
+    rows = writes.select("city_id", "written_at", "batch_id", "timewindow", attributes.alias("now"), part.alias("part"))
+
+    def changes(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(*made)
+        return (rows.withColumns({"before": F.lag("now").over(order), "place": F.row_number().over(order)})
+                .where((F.col("place") == 1) | ~F.col("now").eqNullSafe(F.col("before"))).drop("before", "place"))
+
+    order = Window.partitionBy("city_id").orderBy(*made)
+    return changes(changes(rows, "city_id", "part"), "city_id").select(
+        "city_id", F.row_number().over(order).alias("version"), "now.*", F.col("written_at").alias("valid_from"),
+        F.lead("written_at").over(order).alias("valid_to"))
+
+
+def minute_summaries(writes: DataFrame) -> DataFrame:
+    """Number, least, mean and greatest power of each city's current windows per minute.
+
+    The minute labelled M holds the windows that end after M - 60 s and not after M.
+    """
+    current = upsert_by_key(writes.select("timewindow", "city_id", "power", "written_at", "batch_id"))
+    minute = F.timestamp_micros(-floor_div(-F.unix_micros("timewindow"), 60_000_000) * 60_000_000)
+    return current.groupBy("city_id", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("windows"), F.min("power").alias("min_power"), F.avg("power").alias("mean_power"), F.max("power").alias("max_power"))
+
+
+def fuller_summaries(archived: DataFrame, new: DataFrame) -> DataFrame:
+    """One summary per city and minute: the new one, unless the archived one has more windows."""
+    rest = ["min_power", "mean_power", "max_power"]
+    both = archived.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    return (both.groupBy("city_id", "minute").agg(F.max(F.struct("windows", "_new", *rest)).alias("s"))
+            .select("city_id", "minute", "s.windows", *[f"s.{c}" for c in rest]))
+
+
+def reconcile_windows(readings: DataFrame, recomputed: DataFrame, writes: DataFrame, size="15 seconds") -> DataFrame:
+    """Windows whose stored power differs from the ``recomputed`` one, or that only one side has.
+
+    Only windows that lie wholly between the first and the last of the ``readings`` are compared.
+    """
+    span = readings.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    power = lambda rows, own: rows.select(*schemas.WINDOW_KEY, *[
+        F.col("power").alias(c) if c == own else F.lit(None).cast("double").alias(c) for c in ("stored_power", "recomputed_power")])
+    sides = power(upsert_by_key(writes.select(*schemas.WINDOW_KEY, "power", "written_at", "batch_id")), "stored_power") \
+        .unionByName(power(recomputed, "recomputed_power"))
+    stored, found = F.col("stored_power"), F.col("recomputed_power")
+    problem = F.when(stored.isNull(), "missing").when(found.isNull(), "unfounded").when(F.abs(stored - found) > 0.005, "differs")
+    return (sides.where((before(F.col("timewindow"), size) >= first) & (F.col("timewindow") <= last))
+            .groupBy(*schemas.WINDOW_KEY).agg(F.max("stored_power").alias("stored_power"), F.max("recomputed_power").alias("recomputed_power"))
+            .withColumn("problem", problem).where("problem is not null"))

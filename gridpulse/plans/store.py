@@ -76,11 +76,11 @@ def write_latest_marker(spark: SparkSession, base: str) -> DataFrame:
 def compact_series(spark: SparkSession, base: str) -> DataFrame:
     """Rewrites the live rows into a new by-time table and reads it back."""
     path = new_run_dir(spark, "compacted_power_by_time")
-    window_store.write_compacted(store.expire_rows(_writes(spark, base)), path)
+    window_store.write_by_time(store.expire_rows(_writes(spark, base)), path)
     return window_store.read_store(spark, path).select(*schemas.STORED_COLUMNS)
 
 
-def backfill_windows(spark: SparkSession, base: str, store_path: str, first=None, last=None) -> DataFrame:
+def backfill_store(spark: SparkSession, base: str, store_path: str, first=None, last=None) -> DataFrame:
     """Recomputes the windows ``first <= timewindow <= last`` from the messages of ``base``
     (by default all) and appends what has changed to the by-time table at ``store_path``.
     Returns the current row of every recomputed key."""
@@ -100,6 +100,35 @@ def backfill_windows(spark: SparkSession, base: str, store_path: str, first=None
         recomputed.select(*schemas.WINDOW_KEY), schemas.WINDOW_KEY, "left_semi").select(*schemas.STORED_COLUMNS)
 
 
+def backfill_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Backfills all windows of the messages into a copy of the stored window table."""
+    path = new_run_dir(spark, "backfilled_power_by_time")
+    window_store.write_by_time(_writes(spark, base), path)
+    return backfill_store(spark, base, path)
+
+
+def reconcile_windows(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
+    """Compares the stored window table, or the by-time table at ``store_path``, with sums of the raw messages."""
+    writes = window_store.read_store(spark, store_path) if store_path else _writes(spark, base)
+    use_utc(spark)
+    path = new_run_dir(spark, "decoded_readings")  # decoded once, read for the sums and for their time span
+    msg.decode_readings(read_messages(spark, base)).select("ts", "city_id", "value").write.parquet(path)
+    readings = spark.read.parquet(path)
+    recomputed = windows.enriched_windows(readings, read_cities(spark, base))
+    return store.reconcile_windows(readings, recomputed, writes)
+
+
+def archive_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Archives the stored windows by minute and reads the archive back."""
+    path = new_run_dir(spark, "archived_minutes")
+    window_store.archive_summaries(spark, path, store.minute_summaries(_writes(spark, base)), 0)
+    return window_store.read_archive(spark, path)
+
+
+def city_attribute_history(spark: SparkSession, base: str) -> DataFrame:
+    return store.city_attribute_history(_writes(spark, base))
+
+
 def write_latency(spark: SparkSession, base: str) -> DataFrame:
     return store.write_latency(_writes(spark, base))
 

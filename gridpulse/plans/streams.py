@@ -8,72 +8,65 @@ checkpoints go to a fresh folder under the session's shared folder.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
-from gridpulse.sources.tables import read_cities, table_path
+from gridpulse.sources.messages import decode_readings
+from gridpulse.sources.tables import read_cities, read_messages, table_path
 from gridpulse.streaming import ingest, state, windows
 from gridpulse.streaming.sources import message_stream
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession):
-    """Starts streaming queries with one state partition per task slot.
-
-    A query copies the session settings when it starts and keeps its number
-    of state partitions for life, so the session's own setting is restored
-    right after the start.
-    """
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
-
-
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return message_stream(spark, table_path(base, "meter_messages"))
 
 
-def _drain(*queries) -> None:
-    """Processes all available input, including the empty batch that moves
-    the watermark past the last readings, then stops the queries."""
+def _drain(query) -> None:
+    """Processes all available input, then stops the query."""
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def stream_sliding_power(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_sliding_power")
-    with _state_partitions(spark):
-        q = windows.run_sliding_power(spark, _messages(spark, base), f"{run}/sums", f"{run}/checkpoint")
-    _drain(q)
-    return spark.read.parquet(f"{run}/sums").select("timewindow", "city_id", "power")
+    _drain(windows.run_sliding_power(spark, _messages(spark, base), run))
+    return windows.read_sums(spark, run)
 
 
 def power_window_job(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "power_window_job")
-    with _state_partitions(spark):
-        queries = windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base), run)
-    _drain(*queries)
+    _drain(windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base), run))
     by_time, _, _ = windows.power_window_tables(spark, run)
     return by_time
 
 
+def stream_window_heartbeat(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the continuous job with a clock that goes on, second by second, when the messages end.
+
+    The clock starts at the newest reading and runs until it has closed all windows.
+    """
+    messages = _messages(spark, base)
+    newest = decode_readings(read_messages(spark, base)).agg(F.unix_millis(F.max("ts"))).first()[0]
+    run = new_run_dir(spark, "stream_window_heartbeat")
+    query = windows.run_power_window_job(spark, messages, read_cities(spark, base), run,
+                                         clock=windows.replayed_clock(spark, newest or 0))
+    try:
+        while query.isActive and (not query.lastProgress or query.lastProgress["batchId"] < 16):
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    by_time, _, _ = windows.power_window_tables(spark, run)
+    return by_time.select(*schemas.WINDOW_ROW)
+
+
 def ingest_readings_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_readings")
     _drain(ingest.run_ingest(spark, _messages(spark, base), run))
@@ -88,12 +81,7 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_city_state(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_city_state")
-    with _state_partitions(spark):
-        queries = windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base),
-                                               f"{run}/job")
-    _drain(*queries)
-    with _state_partitions(spark):
-        q = state.run_city_state(spark, f"{run}/job/power_by_time", f"{run}/state")
-    _drain(q)
+    _drain(windows.run_power_window_job(spark, _messages(spark, base), read_cities(spark, base), f"{run}/job"))
+    _drain(state.run_city_state(spark, f"{run}/job/power_by_time", f"{run}/state"))
     current = spark.read.parquet(f"{run}/state/state")
     return state.with_visibility(current).select("city_id", "timewindow", "power", F.col("visible"))

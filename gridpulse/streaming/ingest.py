@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.functions.payload import decode_payloads
+from gridpulse.streaming.seen import SeenOffsets
+from gridpulse.sources.versions import exists
 
 
 def classified_stream(messages: DataFrame) -> DataFrame:
@@ -21,81 +23,52 @@ def classified_stream(messages: DataFrame) -> DataFrame:
         *[F.col(f"p_{a}").alias(a) for a in schemas.ATTRIBUTES])
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Decodable readings of a message stream (copies not yet removed)."""
-    return (classified_stream(messages).where(F.col("reason").isNull())
-            .select(*schemas.READING_COLUMNS))
-
-
-def unseen(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
-    """The messages of a micro-batch that no earlier batch has stored, one copy each.
-
-    ``tables`` are the folders that earlier batches wrote to.  Only their identities in the
-    offset range of this batch are read.  Nothing is forgotten and no state is kept, so a
-    copy is recognised however late it comes, and a late message is never taken for one.
-    """
-    spark, key = batch.sparkSession, schemas.MESSAGE_ID
-    once = batch.dropDuplicates(key)
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    for table in tables:
-        if low is not None and _exists(spark, table):
-            stored = (spark.read.parquet(table)
-                      .where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high)).select(*key))
-            once = once.join(stored, key, "left_anti")
-    return once
-
-
 def _append(rows: DataFrame, batch_id: int, table: str) -> None:
     """Writes the batch's own folder of ``table``, so running a batch again replaces its rows."""
     (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
 
 
-def _start(messages: DataFrame, root: str, write, trigger: str | None):
-    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
+def _once(messages: DataFrame, root: str, write, trigger: str | None):
+    """Starts a query that hands each message once to ``write``, with the id of its micro-batch."""
+    seen = SeenOffsets(messages.sparkSession, f"{root}/seen")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = seen.unseen(batch, batch_id).persist()
+        try:
+            write(rows, batch_id)
+            seen.add(rows, batch_id)  # last, so that a batch stopped before this is handled again as a whole
+        finally:
+            rows.unpersist()
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     return with_trigger(writer, trigger).start()
 
 
 def run_dedup(spark: SparkSession, messages: DataFrame, root: str, trigger: str | None = None):
     """Starts a query that appends each message once to ``root/messages``."""
-    table = f"{root}/messages"
-    return _start(messages, root, lambda batch, i: _append(unseen(batch, i, table), i, table), trigger)
+    return _once(messages, root, lambda rows, i: _append(rows, i, f"{root}/messages"), trigger)
 
 
-def run_quarantine(spark: SparkSession, messages: DataFrame, root: str, trigger: str | None = None):
-    """Starts a query that appends each undecodable message once, with its reason, to ``root/quarantine``."""
-    table = f"{root}/quarantine"
-    bad = (classified_stream(messages).where(F.col("reason").isNotNull())
-           .select(*schemas.MESSAGE_ID, F.col("raw").alias("value"), "reason"))
-    return _start(bad, root, lambda batch, i: _append(unseen(batch, i, table), i, table), trigger)
+def write_rejects(rows: DataFrame, batch_id: int, table: str) -> None:
+    """Appends the undecodable ones of some classified messages, with their reason."""
+    _append(rows.where(F.col("reason").isNotNull())
+            .select(*schemas.MESSAGE_ID, F.col("raw").alias("value"), "reason"), batch_id, table)
 
 
 def run_ingest(spark: SparkSession, messages: DataFrame, root: str, trigger: str | None = None):
     """Starts ingestion; the readings, quarantine and checkpoint live under ``root``."""
-    readings, quarantine = f"{root}/readings", f"{root}/quarantine"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = unseen(batch, batch_id, readings, quarantine).persist()
-        try:
-            _append(rows.where(F.col("reason").isNotNull())
-                    .select(*schemas.MESSAGE_ID, F.col("raw").alias("value"), "reason"), batch_id, quarantine)
-            _append(rows.where(F.col("reason").isNull()).select(*schemas.READING_COLUMNS), batch_id, readings)
-        finally:
-            rows.unpersist()
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_rejects(rows, batch_id, f"{root}/quarantine")
+        _append(rows.where(F.col("reason").isNull()).select(*schemas.READING_COLUMNS), batch_id, f"{root}/readings")
 
-    return _start(classified_stream(messages), root, write, trigger)
+    return _once(classified_stream(messages), root, write, trigger)
 
 
 def read_readings_table(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/readings"
     return spark.read.schema(schemas.READING).parquet(path).select(*schemas.READING_COLUMNS) \
-        if _exists(spark, path) else spark.createDataFrame([], schemas.READING)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        if exists(spark, path) else spark.createDataFrame([], schemas.READING)
 
 
 def with_trigger(writer, trigger: str | None):

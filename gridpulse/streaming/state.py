@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
+from gridpulse.sources import window_store
 from gridpulse.streaming.ingest import with_trigger
 
 
@@ -36,7 +37,7 @@ class StateTableWriter:
 def run_city_state(spark: SparkSession, by_time_table: str, root: str, trigger: str | None = None):
     """Follows the by-time table as a stream and keeps the per-city state under ``root``."""
     rows = (spark.readStream.schema(schemas.STORED_WINDOW).option("maxFilesPerTrigger", "1000")
-            .parquet(by_time_table).select("city_id", "timewindow", "power"))
+            .parquet(f"{by_time_table}/{window_store.ROWS}").select("city_id", "timewindow", "power"))
     writer = (city_state(rows).writeStream.outputMode("complete").foreachBatch(StateTableWriter(f"{root}/state"))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = with_trigger(writer, trigger)

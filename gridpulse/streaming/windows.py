@@ -1,9 +1,9 @@
 """Continuous sliding-window sums and the continuous store-writing job.
 
 A window is emitted once its end is at or below the watermark, the newest reading time
-minus a delay.  Late readings are judged window by window: one is dropped from the windows
-already emitted and still counted in those that are open.  For that, copies are
-removed per message and window, in a state that the same watermark evicts.
+minus a delay.  Between micro-batches the job keeps one sum per city and slide, and only for slides that an open
+window covers.  A late reading adds to the sum of its slide.  So it still counts in the open
+windows and no longer in those already emitted.
 """
 
 from __future__ import annotations
@@ -12,52 +12,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
-from gridpulse.functions.timeutil import interval_string
+from gridpulse.functions.timeutil import floor_div, to_micros
 from gridpulse.operators.windows import attach_attributes, window_steps
 from gridpulse.sources import window_store
-from gridpulse.streaming.ingest import decoded_stream, run_quarantine, with_trigger
-
-
-def stream_sliding_power(readings: DataFrame, size="15 seconds", slide="1 second",
-                         delay="0 seconds") -> DataFrame:
-    """Streaming (timewindow, city_id, power), each window emitted once in
-    append mode when the watermark (newest reading time minus ``delay``)
-    reaches its end."""
-    window_steps(size, slide)
-    rows = (readings.withWatermark("ts", interval_string(delay))
-            .select(*schemas.MESSAGE_ID, "city_id", "value",
-                    F.window("ts", interval_string(size), interval_string(slide)).alias("window"))
-            .dropDuplicates([*schemas.MESSAGE_ID, "window"]))
-    return (rows.groupBy("window", "city_id").agg(F.sum("value").alias("power"))
-            .select(F.col("window.end").alias("timewindow"), "city_id", "power"))
-
-
-def run_sliding_power(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
-                      size="15 seconds", slide="1 second", delay="0 seconds",
-                      trigger: str | None = None):
-    """Runs the sum into a Parquet folder with exactly-once file output."""
-    sums = stream_sliding_power(decoded_stream(messages), size, slide, delay)
-    writer = (sums.writeStream.outputMode("append").format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint))
-    writer = with_trigger(writer, trigger)
-    return writer.start()
-
-
-def heartbeat_readings(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
-    """Rows stamped with the current time and no city, from the rate source.
-
-    Unioned into a live reading stream they keep the watermark moving while
-    no reading arrives, so windows close on time during idle periods.  They
-    use the clock, so they suit live feeds only, not replays of old
-    messages.  Their window rows have a null city and are dropped when the
-    batch is written.
+from gridpulse.streaming.ingest import classified_stream, with_trigger, write_rejects
+from gridpulse.streaming.seen import SeenOffsets
+from gridpulse.sources.versions import Versions
+
+OPEN = "city_id long, slot long, value double, newest long"
+
+
+class OpenWindows:
+    """Sums per city and slide that windows still need, carried from one micro-batch to the next."""
+
+    def __init__(self, spark: SparkSession, path: str, size="15 seconds", slide="1 second", delay="0 seconds"):
+        _, self.slide, self.steps = window_steps(size, slide)
+        self.delay = to_micros(delay)
+        self.versions = Versions(spark, path, OPEN)
+
+    def close(self, readings: DataFrame, times: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Adds the ``readings`` of a micro-batch and moves the watermark to the greatest ``ts`` in ``times``.
+
+        Returns the windows that this closes, as (timewindow, city_id, power), and what ``keep`` has to store.
+        """
+        carried = self.versions.before(batch_id, [0])
+        before = carried.agg(F.max("newest")).first()[0]
+        newest = max((t for t in (before, times.agg(F.max(F.unix_micros("ts"))).first()[0]) if t is not None), default=None)
+        sums = (carried.where(F.col("slot").isNotNull()).select("city_id", "slot", "value")
+                .unionByName(readings.select("city_id", floor_div(F.unix_micros("ts"), self.slide).alias("slot"), "value"))
+                .groupBy("city_id", "slot").agg(F.sum("value").alias("value")))
+        closed = lambda slot, time: F.lit(False) if time is None else slot * self.slide <= time - self.delay
+        end = F.col("end")
+        windows = (sums.select("city_id", "value", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + self.steps)).alias("end"))
+                   .where(closed(end, newest) & ~closed(end, before))
+                   .groupBy("end", "city_id").agg(F.sum("value").alias("power"))
+                   .select(F.timestamp_micros(end * self.slide).alias("timewindow"), "city_id", "power"))
+        needed = sums.where(~closed(F.col("slot") + self.steps, newest)).withColumn("newest", F.lit(newest).cast("long"))
+        watermark = carried.sparkSession.createDataFrame([(None, None, None, newest)], OPEN)
+        return windows, needed.unionByName(watermark).withColumn("block", F.lit(0).cast("long"))
+
+    def keep(self, state: DataFrame, batch_id: int) -> None:
+        """Stores what the next micro-batch needs; call this when the closed windows are written."""
+        self.versions.write(state, batch_id)
+
+
+def live_clock(spark: SparkSession) -> DataFrame:
+    """The current time, once a second.
+
+    It overtakes messages that arrive late or are old, so it suits live feeds only.
     """
-    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-    return rate.select(
-        F.lit("heartbeat").alias("topic"), F.lit(-1).alias("partition"), F.col("value").alias("offset"),
-        F.col("timestamp").alias("ts"), F.lit(None).cast("long").alias("city_id"), F.lit(0.0).alias("value"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.READING.fields
-          if f.name in schemas.ATTRIBUTES])
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(F.col("timestamp").alias("ts"))
+
+
+def replayed_clock(spark: SparkSession, start_ms: int, step_ms: int = 1000) -> DataFrame:
+    """A time for each micro-batch, from ``start_ms`` on; a repeated micro-batch gets the same time again."""
+    return (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", "1").option("numPartitions", "1")
+            .option("startTimestamp", str(start_ms)).option("advanceMillisPerBatch", str(step_ms)).load()
+            .select(F.col("timestamp").alias("ts")))
+
+
+def _run(spark: SparkSession, messages: DataFrame, root: str, write, size, slide, delay, trigger, clock: DataFrame | None):
+    """Starts a query that hands each micro-batch's closed windows to ``write`` and quarantines undecodable messages."""
+    seen = SeenOffsets(spark, f"{root}/seen")
+    windows = OpenWindows(spark, f"{root}/open", size, slide, delay)
+    stream = classified_stream(messages).select(*schemas.MESSAGE_ID, "ts", "city_id", "value", "reason", "raw")
+    if clock is not None:
+        stream = stream.unionByName(clock, allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = seen.unseen(batch.where(F.col("topic").isNotNull()), batch_id).persist()
+        readings = rows.where(F.col("reason").isNull())
+        times = readings.select("ts").unionByName(batch.where(F.col("topic").isNull()).select("ts"))
+        closed, state = windows.close(readings, times, batch_id)
+        try:
+            write_rejects(rows, batch_id, f"{root}/quarantine")
+            write(closed, batch_id)
+            windows.keep(state, batch_id)
+            seen.add(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+    return with_trigger(writer, trigger).start()
+
+
+def run_sliding_power(spark: SparkSession, messages: DataFrame, root: str, size="15 seconds", slide="1 second",
+                      delay="0 seconds", trigger: str | None = None):
+    """Starts a query that appends every closed window once to ``root/sums``."""
+    def write(closed: DataFrame, batch_id: int) -> None:
+        (closed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/sums"))
+
+    return _run(spark, messages, root, write, size, slide, delay, trigger, None)
+
+
+def read_sums(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("timewindow timestamp, city_id long, power double").parquet(f"{root}/sums") \
+        .select("timewindow", "city_id", "power")
 
 
 class WindowStoreWriter:
@@ -67,8 +118,8 @@ class WindowStoreWriter:
     stamped, and written first to the by-time table, then to the by-city
     table; last, if the batch closed any window, the marker moves to its
     newest window.  ``written_at`` is the batch's newest window time and
-    ``batch_id`` the micro-batch id, so running a batch again rewrites the
-    same rows into the same batch folders and leaves the marker alone.
+    ``batch_id`` the micro-batch id, so running a batch again replaces its
+    rows by the same ones and leaves the marker alone.
     """
 
     def __init__(self, cities: DataFrame, by_time: str, by_city: str, marker: str):
@@ -77,13 +128,9 @@ class WindowStoreWriter:
         self.by_city = by_city
         self.marker = marker
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Materialise the batch before filtering: a filter on the batch plan
-        # itself could be moved below the stateful aggregation.
-        emitted = batch.persist()
-        rows = (attach_attributes(emitted.where(F.col("city_id").isNotNull()), self.cities)
-                .select(*schemas.WINDOW_ROW).persist())
+    def __call__(self, closed: DataFrame, batch_id: int) -> None:
+        spark = closed.sparkSession
+        rows = attach_attributes(closed, self.cities).select(*schemas.WINDOW_ROW).persist()
         try:
             newest = rows.agg(F.max("timewindow")).first()[0]
             if newest is None:
@@ -95,28 +142,18 @@ class WindowStoreWriter:
             window_store.write_marker(spark, self.marker, newest, batch_id, newest)
         finally:
             rows.unpersist()
-            emitted.unpersist()
 
 
 def run_power_window_job(spark: SparkSession, messages: DataFrame, cities: DataFrame, root: str,
                          size="15 seconds", slide="1 second", delay="0 seconds",
-                         trigger: str | None = None, heartbeat: bool = False):
-    """Starts the continuous job; tables and checkpoints live under ``root``.
+                         trigger: str | None = None, clock: DataFrame | None = None):
+    """Starts the continuous job; its tables, its state and its checkpoint live under ``root``.
 
-    Two queries share the message stream: the window sums with their store
-    writes, and the quarantine of undecodable messages.  Both are returned.
-    With ``heartbeat`` the clock keeps closing windows while input is idle.
+    ``clock`` is a stream with a column ``ts`` that moves the watermark as readings do, so that windows close
+    while no reading arrives: ``live_clock`` for a live feed, ``replayed_clock`` for stored messages.
     """
-    rejects = run_quarantine(spark, messages, f"{root}/rejects", trigger=trigger)
-    readings = decoded_stream(messages)
-    if heartbeat:
-        readings = readings.unionByName(heartbeat_readings(spark))
-    sums = stream_sliding_power(readings, size, slide, delay)
-    sink = WindowStoreWriter(cities, f"{root}/power_by_time", f"{root}/power_by_city", f"{root}/lastwindow")
-    writer = (sums.writeStream.outputMode("append").foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = with_trigger(writer, trigger)
-    return writer.start(), rejects
+    write = WindowStoreWriter(cities, f"{root}/power_by_time", f"{root}/power_by_city", f"{root}/lastwindow")
+    return _run(spark, messages, root, write, size, slide, delay, trigger, clock)
 
 
 def power_window_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

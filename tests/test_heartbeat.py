@@ -25,21 +25,20 @@ def test_heartbeat_closes_the_last_windows(spark):
                                    "city_id long, name string, lat float, lon float, population int, area float")
     stream = message_stream(spark, f"{folder}/src/part", parallelism=2, options={"maxFilesPerTrigger": "1"})
     root = f"{folder}/job"
-    queries = windows.run_power_window_job(spark, stream, cities, root, trigger="1 second", heartbeat=True)
+    query = windows.run_power_window_job(spark, stream, cities, root, trigger="1 second", clock=windows.live_clock(spark))
     try:
         deadline = time.time() + 200
         done = False
         while time.time() < deadline and not done:
             time.sleep(2)
             try:
-                got = spark.read.parquet(f"{root}/power_by_time")
+                got = windows.power_window_tables(spark, root)[0]
                 done = got.where(F.col("power") == 4.0).count() > 0 and got.count() >= 15
             except Exception:
                 # The table may not exist yet, or a batch folder is being replaced.
                 done = False
     finally:
-        for q in queries:
-            q.stop()
-    table = spark.read.parquet(f"{root}/power_by_time")
+        query.stop()
+    table = windows.power_window_tables(spark, root)[0]
     assert table.where(F.col("city_id").isNull()).count() == 0
     assert table.count() >= 15

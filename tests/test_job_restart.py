@@ -27,11 +27,9 @@ def _split_messages(spark, base, folder, parts=("a", "b")):
 
 def _run(spark, folder, root, cities):
     stream = message_stream(spark, f"{folder}/src", pattern="*.parquet", parallelism=2, options={"maxFilesPerTrigger": "1"})
-    queries = windows.run_power_window_job(spark, stream, cities, root)
-    for q in queries:
-        q.processAllAvailable()
-    for q in queries:
-        q.stop()
+    query = windows.run_power_window_job(spark, stream, cities, root)
+    query.processAllAvailable()
+    query.stop()
 
 
 def _rows(df):

@@ -10,7 +10,6 @@ from gridpulse import schemas
 from gridpulse.operators import windows as batch_windows
 from gridpulse.sources import messages as msg
 from gridpulse.streaming import windows
-from gridpulse.streaming.ingest import decoded_stream
 from gridpulse.streaming.sources import message_stream
 
 BASE = dt.datetime(2026, 11, 4, 6, 0, 0)
@@ -29,9 +28,7 @@ def test_late_readings_count_only_in_open_windows(spark):
     folder = tempfile.mkdtemp()
     os.makedirs(f"{folder}/src")
     stream = message_stream(spark, f"{folder}/src", pattern="*.parquet", parallelism=2, options={"maxFilesPerTrigger": "1"})
-    sums = windows.stream_sliding_power(decoded_stream(stream), "15 seconds", "1 second", "0 seconds")
-    q = (sums.writeStream.outputMode("append").format("memory").queryName("late_sums")
-         .option("checkpointLocation", f"{folder}/ck").start())
+    q = windows.run_sliding_power(spark, stream, f"{folder}/job")
     batches = [[(0, 1, 1)], [(20000, 1, 2)], [(20500, 1, 4)], [(10000, 1, 8), (1000, 1, 16)], [(60000, 1, 0)]]
     off = 0
     try:
@@ -47,7 +44,7 @@ def test_late_readings_count_only_in_open_windows(spark):
     finally:
         q.stop()
     got = {int((r.timewindow - BASE).total_seconds() * 1000): r.power
-           for r in spark.sql("SELECT * FROM late_sums").collect()}
+           for r in windows.read_sums(spark, f"{folder}/job").collect()}
     want = {t: 1.0 for t in range(1000, 16000, 1000)}
     want.update({t: 14.0 for t in range(21000, 26000, 1000)})
     want.update({t: 6.0 for t in range(26000, 36000, 1000)})
@@ -59,11 +56,10 @@ def test_windows_close_by_the_exact_watermark(spark):
     folder = tempfile.mkdtemp()
     os.makedirs(f"{folder}/src")
     _write_batch(spark, folder, "one", list(enumerate([(0, 1, 1), (10900, 1, 2)])))
-    q = windows.run_sliding_power(spark, message_stream(spark, f"{folder}/src"), f"{folder}/sums", f"{folder}/ck",
-                                  delay="500 ms")
+    q = windows.run_sliding_power(spark, message_stream(spark, f"{folder}/src"), f"{folder}/job", delay="500 ms")
     q.processAllAvailable()
     q.stop()
-    ends = [(r.timewindow - BASE).total_seconds() for r in spark.read.parquet(f"{folder}/sums").collect()]
+    ends = [(r.timewindow - BASE).total_seconds() for r in windows.read_sums(spark, f"{folder}/job").collect()]
     assert sorted(ends) == list(range(1, 11))
 
 
@@ -71,10 +67,10 @@ def test_stream_equals_batch_on_closed_windows(spark, data_root):
     base = f"{data_root}/sf0.001"
     run = tempfile.mkdtemp()
     stream = message_stream(spark, base, pattern="meter_messages.parquet")
-    q = windows.run_sliding_power(spark, stream, f"{run}/sums", f"{run}/ck")
+    q = windows.run_sliding_power(spark, stream, run)
     q.processAllAvailable()
     q.stop()
-    streamed = spark.read.parquet(f"{run}/sums")
+    streamed = windows.read_sums(spark, run)
     readings = msg.decode_readings(spark.read.parquet(f"{base}/meter_messages.parquet"))
     newest = readings.agg(F.max("ts")).first()[0]
     batch = batch_windows.sliding_power(readings).where(F.col("timewindow") <= newest)
