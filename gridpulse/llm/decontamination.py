@@ -13,6 +13,8 @@ from gridpulse.llm.frames import fingerprint, quoted, without
 MASKS = ("11110111", "11011011", "11101101")
 #: Words on either side of a seed that are compared with the benchmark too.
 AROUND = 6
+#: So many equal words in a row are a quote, whatever the words around them.
+RUN = 13
 #: Benchmark words that are held in memory at once; a larger benchmark is searched in blocks.
 BLOCK_WORDS = 200_000
 
@@ -42,7 +44,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
 
     Masks of one length say which of several consecutive words must agree.  Where a document and an
     item agree in a seed, the words around it are compared in place; the item counts as quoted if
-    ``percent`` of them or more are equal.  So single words may have been replaced.
+    ``percent`` of them or more are equal, so single words may have been replaced, or if ``RUN`` words in a row are.
 
     The list is empty for other documents and for null texts.  An existing column of this name is replaced.
     Items shorter than a mask can't be found; null items are ignored.  The benchmark is searched in blocks
@@ -57,14 +59,16 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
     texts = _seeded(keyed.where(F.col(quoted(text_col)).isNotNull()).select("_text0", "_text1", _tokens(F.col(quoted(text_col))).alias("_words")), masks)
     steps = F.sequence(F.lit(-AROUND), F.lit(span + AROUND - 1))
     expected = F.size(F.filter("_near", lambda word: word.isNotNull()))
-    equal = F.size(F.filter(steps, lambda i: F.get("_near", i + AROUND) == F.get("_words", F.col("_at") + i)))
+    same = lambda i: F.coalesce(F.get("_near", i + AROUND) == F.get("_words", F.col("_at") + i), F.lit(False))
+    equal = F.size(F.filter(steps, same))
+    unbroken = F.contains(F.array_join(F.transform(steps, lambda i: F.when(same(i), "=").otherwise("-")), ""), F.lit("=" * RUN))
     quotes = []
     for block in range(blocks):
         known = _seeded(items.where(F.pmod(F.xxhash64("_item"), F.lit(blocks)) == block), masks) \
             .select(F.col("_seed").alias("_key"), "_item", F.transform(steps, lambda i: F.get("_words", F.col("_at") + i)).alias("_near"))
         # the comparison stays out of the join, whose loop runs for every word and must stay small
         quotes.append(texts.join(F.broadcast(known), F.col("_seed") == F.col("_key"))
-                      .select("_text0", "_text1", "_item", (100 * equal - percent * expected).alias("_over")))
+                      .select("_text0", "_text1", "_item", F.when(unbroken, 0).otherwise(100 * equal - percent * expected).alias("_over")))
     found = reduce(DataFrame.union, quotes).groupBy("_text0", "_text1", "_item").agg(F.max("_over").alias("_over")) \
         .where("_over >= 0").groupBy("_text0", "_text1").agg(F.sort_array(F.collect_set("_item")).alias("_items"))
     own = [F.col(quoted(c)) for c in docs.columns if c.lower() != "leaked_items"]

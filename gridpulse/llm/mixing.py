@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from gridpulse.llm.frames import WORD, quoted, without
 
 ADDED = ["size", "source_size", "target", "copies"]
+#: Sources whose plan is sent to all tasks; beyond that, rows are shuffled by source.
+MAX_SENT = 100_000
 BINS = 4096
 
 
@@ -54,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], *, share: float, max_
     up to a threshold that meets the target within half a document.
 
     The threshold comes from sums over slices of the hash order, so a source
-    with most of the rows is spread over many tasks and texts are not shuffled.
+    with most of the rows is spread over many tasks.  With up to ``MAX_SENT`` sources, texts are not shuffled.
     ``weights`` go to the sources in code point order, null last, repeating.
     A null text has no words.  Rows with one id are taken alike.
     """
@@ -88,6 +90,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], *, share: float, max_
     place = F.pmod(F.shiftright("_draw", 40), F.lit(BINS))
     again = (F.col("_goal") > 0) & ((place < F.col("_bin")) | ((place == F.col("_bin")) & (F.col("_draw") <= F.col("_last"))))
     own = [F.col(quoted(c)) for c in docs.columns if c.lower() not in ADDED]
+    if docs.select(quoted(source_col)).distinct().count() <= MAX_SENT:
+        plan = F.broadcast(plan)
     return sized.join(plan, F.col("_from").eqNullSafe(F.col("_source"))).select(
         *own, F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
         F.coalesce("_target", F.lit(0.0)).alias("target"),
