@@ -21,10 +21,10 @@ from gridpulse.llm.arrays import grouped, lower_ascii, mix, text_slices, word_co
 from gridpulse.llm.frames import materialise, quoted, without
 
 ADDED = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-#: Bytes of text for each part of the model, of the model in one broadcast, and of the model that workers hold at once.
-PART, PIECE, BLOCK = 32 << 20, 32 << 20, 256 << 20
+#: Bytes of text for each part of the model, of the model in one broadcast, of the model that workers hold at once, and of text looked at together.
+PART, PIECE, BLOCK, SLICE = 8 << 20, 16 << 20, 256 << 20, 1 << 20
 #: Bits of the filter for each entry, and number of them that an entry sets.
-BITS, SET = 12, 5
+BITS, SET = 8, 4
 #: Added to the count of each word, and number of words that the frequency of single words weighs against those of pairs.
 EXTRA, PRIOR = 0.1, 300.0
 #: What stands before the first word and after the last one.
@@ -68,7 +68,7 @@ def _entry(pairs: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.nd
 def _count(parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, bounds in text_slices(batch.column(0)):
+            for _, _, data, bounds in text_slices(batch.column(0), SLICE):
                 _, code, before = _tokens(data, bounds)
                 word, counts = np.unique(code, return_counts=True)
                 pair, first, pair_counts = np.unique(_pairs(before, code), return_index=True, return_counts=True)
@@ -144,7 +144,7 @@ def _score(pieces: list, first: int, last: int, parts: int, tokens: int, distinc
     """What the words of the parts ``first`` to ``last`` - 1 add to each text's scores."""
     def score(texts: pa.Array) -> pa.Array:
         found = [[np.zeros(0)] for _ in range(4)]
-        for _, _, data, bounds in text_slices(texts):
+        for _, _, data, bounds in text_slices(texts, SLICE):
             row, code, before = _tokens(data, bounds)
             part = _part(code, parts)
             here = np.nonzero((part >= first) & (part < last))[0]

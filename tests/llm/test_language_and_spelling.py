@@ -44,9 +44,9 @@ def test_language_scores(spark, sizes):
     want = scores(texts, [i % 7 > 0 for i in range(len(texts))])
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert all(abs(g[3] - w[3]) < 1e-6 for g, w in zip(got, want))
-    # the filter may take a few pairs for known ones
-    assert sum(abs(g[4] - w[4]) < 1e-6 for g, w in zip(got, want)) > 0.6 * len(got)
-    assert all(w[4] - 1e-6 <= g[4] <= w[4] + 0.02 * g[0] + 1 for g, w in zip(got, want))
+    # the filter takes a few pairs for known ones, and never misses one
+    assert all(w[4] - 1e-6 <= g[4] for g, w in zip(got, want))
+    assert sum(g[4] - w[4] for g, w in zip(got, want)) < 0.02 * sum(g[0] for g in got)
 
 
 def test_nothing_to_learn_from(spark):
