@@ -51,7 +51,7 @@ def city_master_quality(cities: DataFrame) -> DataFrame:
     rows = keyed.join(shared, "key", "left")
     counts = rows.agg(
         _flag(F.col("name").isNull()).alias("null_name"),
-        _flag(F.col("name") != F.regexp_replace(F.col("name"), r"^\s+|\s+$", "")).alias("untrimmed_name"),
+        _flag(F.col("name") != F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")).alias("untrimmed_name"),
         _flag(F.col("lat").isNull() | F.col("lon").isNull()).alias("null_position"),
         _flag((F.col("lat") < -90) | (F.col("lat") > 90) | (F.col("lon") < -180) | (F.col("lon") > 180)).alias("bad_position"),
         _flag(F.col("population").isNull()).alias("null_population"),

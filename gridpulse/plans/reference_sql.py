@@ -538,12 +538,12 @@ SELECT city_id, last + k * INTERVAL 1 SECOND AS timewindow,
 FROM fit, range(1, 6) AS g(k)
 """
 
-# Drained in one micro-batch: the following empty batch (id 1) emits every
-# closed window, stamped with the newest window time it wrote.
+# Drained in one micro-batch (id 0), which emits every window that its own
+# readings close, stamped with the newest window time it wrote.
 POWER_WINDOW_JOB = f"""
 WITH e AS (SELECT * FROM ({ENRICHED_WINDOWS}) AS w
            WHERE timewindow <= (SELECT max(ts) FROM ({DECODE_READINGS}) AS r))
 SELECT timewindow, city_id, lat, lon, name, area, population, power,
-       (SELECT max(timewindow) FROM e) AS written_at, CAST(1 AS BIGINT) AS batch_id
+       (SELECT max(timewindow) FROM e) AS written_at, CAST(0 AS BIGINT) AS batch_id
 FROM e
 """

@@ -13,6 +13,7 @@ from gridpulse.operators import lookups
 from gridpulse.operators.requests import parse_api_requests
 from gridpulse.plans import streams
 from gridpulse.sources.city_feed import parse_city_lines
+from gridpulse.operators.quality import city_master_quality
 
 GOOD = '{"id": 7, "name": "Aa", "powerConsumptionDiff": 1.5}'
 
@@ -96,3 +97,16 @@ def test_late_files_lose_nothing(spark, data_root):
         query.stop()
     key = schemas.MESSAGE_ID
     assert sorted(read_readings_table(spark, root).select(*key).collect()) == sorted(decode_readings(whole).select(*key).collect())
+
+
+def test_limits_may_have_a_sign(spark):
+    paths = ["?limit=+15", "?limit=%2B15", "?limit=-2", "?limit=1+5", "?limit=", ""]
+    rows = [(i, None, "GET", f"/api/by-city/7{path}", None) for i, path in enumerate(paths)]
+    got = parse_api_requests(spark.createDataFrame(rows, schemas.API_REQUEST)).orderBy("request_id").collect()
+    assert [(r.route, r.row_limit) for r in got] == [("by_city", 15), ("by_city", 15), ("by_city", -2), ("bad_request", None), ("bad_request", None), ("by_city", 60)]
+
+
+def test_any_white_space_at_the_edges_of_names_counts(spark):
+    names = ["Aue", "\u00a0Aue", "Aue ", "\u2003Bad Aue", None, "Bad\u00a0Aue"]
+    cities = spark.createDataFrame([(i, name, 1.0, 1.0, 1, 1.0) for i, name in enumerate(names)], schemas.CITY)
+    assert city_master_quality(cities).where("rule = 'untrimmed_name'").first().cities == 3
