@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.config import use_utc
-from gridpulse.operators import analytics, store
+from gridpulse.operators import analytics, regions, store
 from gridpulse.sources.tables import read_cities, read_power_windows
 
 
@@ -63,3 +63,9 @@ def city_load_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_city_power(spark: SparkSession, base: str) -> DataFrame:
     return analytics.forecast_city_power(_current(spark, base), history=60, horizon=5)
+
+
+def regional_power(spark: SparkSession, base: str) -> DataFrame:
+    """Power drawn within 25 km of each city in every stored window."""
+    use_utc(spark)
+    return regions.regional_power(store.upsert_by_key(read_power_windows(spark, base)))

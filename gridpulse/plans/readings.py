@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from gridpulse.config import new_run_dir, use_utc
 from gridpulse.operators import quality, windows
-from gridpulse.sources import messages as msg
+from gridpulse.sources import messages as msg, salvage
 from gridpulse.sources.tables import read_cities, read_messages
 
 
@@ -28,6 +27,16 @@ def decode_readings(spark: SparkSession, base: str) -> DataFrame:
     return msg.readings_of_split(spark.read.parquet(f"{run}/kind=reading"))
 
 
+def salvage_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Decodes the messages into a table, moves readings whose numbers arrived as text from its quarantine to
+    its readings, and returns these."""
+    use_utc(spark)
+    run = new_run_dir(spark, "salvaged_messages")
+    msg.split_by_kind(msg.message_identities(read_messages(spark, base))).write.partitionBy("kind").parquet(run)
+    salvage.salvage_quarantine(spark, run)
+    return salvage.read_readings(spark, run, "recovered")
+
+
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return msg.message_rejects(read_messages(spark, base))

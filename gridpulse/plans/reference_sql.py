@@ -547,3 +547,51 @@ SELECT timewindow, city_id, lat, lon, name, area, population, power,
        (SELECT max(timewindow) FROM e) AS written_at, CAST(0 AS BIGINT) AS batch_id
 FROM e
 """
+
+# Messages that DECODE_READINGS leaves out although their numbers are only quoted.
+SALVAGE_READINGS = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, value FROM meter_messages),
+t AS (SELECT *, trim(try(decode(value)), ' ' || chr(9) || chr(10) || chr(13)) AS txt FROM m),
+j AS (SELECT *, CASE WHEN txt LIKE '{%}' AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS js FROM t),
+n AS (SELECT *, trim(json_extract_string(js, '$.id'), ' ' || chr(9) || chr(10) || chr(13)) AS id,
+             trim(json_extract_string(js, '$.powerConsumptionDiff'), ' ' || chr(9) || chr(10) || chr(13)) AS kw
+      FROM j
+      WHERE json_type(js, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+        AND json_type(js, '$.powerConsumptionDiff') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+        AND 'VARCHAR' IN (json_type(js, '$.id'), json_type(js, '$.powerConsumptionDiff')))
+SELECT topic, "partition", "offset", ts, CAST(id AS BIGINT) AS city_id, CAST(kw AS DOUBLE) AS value,
+       CASE WHEN json_type(js, '$.name') = 'VARCHAR' THEN json_extract_string(js, '$.name') END AS name,
+       CASE WHEN json_type(js, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(js, '$.lat') AS FLOAT) END AS lat,
+       CASE WHEN json_type(js, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(js, '$.lon') AS FLOAT) END AS lon,
+       CASE WHEN json_type(js, '$.population') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(js, '$.population') AS INTEGER) END AS population,
+       CASE WHEN json_type(js, '$.area') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(js, '$.area') AS FLOAT) END AS area
+FROM n
+WHERE regexp_full_match(id, '-?(0|[1-9][0-9]*)') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+  AND regexp_full_match(kw, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?')
+"""
+
+# Rows of the same window within 25 km, by the spherical law of cosines or at the same place.
+REGIONAL_POWER = f"""
+WITH current AS ({UPSERT_BY_KEY}),
+near AS (
+    SELECT a.timewindow, a.city_id, count(*) AS nearby_cities, sum(b.power) AS nearby_power
+    FROM current a JOIN current b ON a.timewindow = b.timewindow AND a.lat + a.lon + b.lat + b.lon IS NOT NULL AND ((a.lat = b.lat AND a.lon = b.lon) OR
+        6371 * acos(greatest(-1, least(1, sin(radians(a.lat::DOUBLE)) * sin(radians(b.lat::DOUBLE)) + cos(radians(a.lat::DOUBLE))
+        * cos(radians(b.lat::DOUBLE)) * cos(radians(a.lon::DOUBLE - b.lon::DOUBLE))))) <= 25)
+    GROUP BY ALL)
+SELECT c.timewindow, c.city_id, c.power, n.nearby_cities, n.nearby_power
+FROM current c LEFT JOIN near n USING (timewindow, city_id)
+"""
+
+# Runs of windows whose power is over twice the mean of the city's 60 rows before.
+STREAM_POWER_ALERTS = f"""
+WITH sums AS ({STREAM_SLIDING_POWER}),
+usual AS (SELECT *, avg(power) OVER earlier AS mean, count(*) OVER earlier AS n FROM sums
+          WINDOW earlier AS (PARTITION BY city_id ORDER BY timewindow ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)),
+high AS (SELECT *, epoch_us(timewindow) // 1000000 - row_number() OVER (PARTITION BY city_id ORDER BY timewindow) AS run
+         FROM usual WHERE n = 60 AND power > 2 * mean + 0.0001),
+alerts AS (SELECT city_id, min(timewindow) AS raised_at, max(timewindow) + INTERVAL 1 SECOND AS ends, max(power) AS peak_power, count(*) AS windows
+           FROM high GROUP BY city_id, run)
+SELECT city_id, raised_at, CASE WHEN ends <= (SELECT max(ts) FROM ({DECODE_READINGS})) THEN ends END AS cleared_at, peak_power, windows
+FROM alerts
+"""

@@ -15,9 +15,10 @@ from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
 from gridpulse.sources.messages import decode_readings
 from gridpulse.sources.tables import read_cities, read_messages, table_path
-from gridpulse.streaming import ingest, state, windows
+from gridpulse.streaming import alerts, ingest, state, windows
 from gridpulse.streaming.sources import message_stream
 
+
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return message_stream(spark, table_path(base, "meter_messages"))
@@ -85,3 +86,10 @@ def stream_city_state(spark: SparkSession, base: str) -> DataFrame:
     _drain(state.run_city_state(spark, f"{run}/job/power_by_time", f"{run}/state"))
     current = spark.read.parquet(f"{run}/state/state")
     return state.with_visibility(current).select("city_id", "timewindow", "power", F.col("visible"))
+
+
+def stream_power_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Raises an alert when a city draws far more power than usual and clears it when that is over."""
+    run = new_run_dir(spark, "stream_power_alerts")
+    _drain(alerts.run_power_alerts(spark, _messages(spark, base), run))
+    return alerts.read_alerts(spark, run)

@@ -121,6 +121,13 @@ def write_marker(spark: SparkSession, path: str, timewindow, batch_id: int, writ
     return True
 
 
+def read_marked_window(spark: SparkSession, by_time: str, marker: str) -> DataFrame:
+    """Rows of the window that the marker names; of the by-time table, only that window's hour is opened."""
+    marked = read_marker(spark, marker)
+    asked = (F.col("hour") == marked.select(_hour(F.col("timewindow"))).scalar()) & (F.col("timewindow") == marked.select("timewindow").scalar())
+    return _current(_stored(spark, by_time).where(asked), by_time)
+
+
 ARCHIVE = "city_id long, minute timestamp, windows long, min_power double, mean_power double, max_power double"
 
 

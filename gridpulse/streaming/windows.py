@@ -8,7 +8,7 @@ windows and no longer in those already emitted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse import schemas
@@ -71,8 +71,17 @@ def replayed_clock(spark: SparkSession, start_ms: int, step_ms: int = 1000) -> D
             .select(F.col("timestamp").alias("ts")))
 
 
-def _run(spark: SparkSession, messages: DataFrame, root: str, write, size, slide, delay, trigger, clock: DataFrame | None):
-    """Starts a query that hands each micro-batch's closed windows to ``write`` and quarantines undecodable messages."""
+def newest_reading(spark: SparkSession, root: str) -> Column:
+    """The greatest reading time that the job under ``root`` has handled, as a scalar."""
+    return Versions(spark, f"{root}/open", OPEN).current().agg(F.timestamp_micros(F.max("newest"))).scalar()
+
+
+def run_windows(spark: SparkSession, messages: DataFrame, root: str, write, size="15 seconds", slide="1 second", delay="0 seconds",
+                trigger: str | None = None, clock: DataFrame | None = None):
+    """Starts a query that hands each micro-batch's closed windows to ``write(windows, batch_id)`` and quarantines undecodable messages.
+
+    A micro-batch that was stopped runs again with the same windows, so ``write`` has to replace what it wrote for that batch.
+    """
     seen = SeenOffsets(spark, f"{root}/seen")
     windows = OpenWindows(spark, f"{root}/open", size, slide, delay)
     stream = classified_stream(messages).select(*schemas.MESSAGE_ID, "ts", "city_id", "value", "reason", "raw")
@@ -103,7 +112,7 @@ def run_sliding_power(spark: SparkSession, messages: DataFrame, root: str, size=
         (closed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/sums"))
 
-    return _run(spark, messages, root, write, size, slide, delay, trigger, None)
+    return run_windows(spark, messages, root, write, size, slide, delay, trigger)
 
 
 def read_sums(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +162,7 @@ def run_power_window_job(spark: SparkSession, messages: DataFrame, cities: DataF
     while no reading arrives: ``live_clock`` for a live feed, ``replayed_clock`` for stored messages.
     """
     write = WindowStoreWriter(cities, f"{root}/power_by_time", f"{root}/power_by_city", f"{root}/lastwindow")
-    return _run(spark, messages, root, write, size, slide, delay, trigger, clock)
+    return run_windows(spark, messages, root, write, size, slide, delay, trigger, clock)
 
 
 def power_window_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -72,6 +72,9 @@ CASES = {
     "approx_distinct_cities": (readings.approx_distinct_cities, ref.APPROX_DISTINCT_CITIES),
     "approx_power_quantiles": (analytics.approx_power_quantiles, ref.APPROX_POWER_QUANTILES),
     "forecast_city_power": (analytics.forecast_city_power, ref.FORECAST_CITY_POWER),
+    "salvage_readings": (readings.salvage_readings, ref.SALVAGE_READINGS),
+    "regional_power": (analytics.regional_power, ref.REGIONAL_POWER),
+    "stream_power_alerts": (streams.stream_power_alerts, ref.STREAM_POWER_ALERTS),
     "power_window_job": (streams.power_window_job, ref.POWER_WINDOW_JOB),
 }
 

@@ -5,6 +5,7 @@ import json
 import pandas as pd
 import pytest
 
+from gridpulse.operators import serving
 from gridpulse.plans import lookups
 
 TTL = pd.Timedelta(seconds=3600)
@@ -61,3 +62,15 @@ def test_served_documents_match_brute_force(spark, data_root, folder):
             assert ("city" in doc) == bool(want)
             checked += 1
     assert checked > 0
+
+
+def test_a_history_reads_only_the_minutes_it_needs(spark):
+    start = pd.Timestamp("2026-11-04 06:00:00")
+    second = pd.to_timedelta(range(3000), unit="s")
+    writes = spark.createDataFrame(pd.DataFrame({"city_id": 1, "timewindow": start + second, "written_at": start + second, "power": 1.0}))
+    asks = spark.createDataFrame([(7, (start + pd.Timedelta(minutes=40, seconds=30)).to_pydatetime(), 1, 10),
+                                  (8, (start - pd.Timedelta(seconds=1)).to_pydatetime(), 1, 10)],
+                                 "request_id long, received_at timestamp, city_id long, row_limit int")
+    minute = int(start.timestamp()) // 60
+    read = serving.minutes_to_read(asks, writes, "3600 seconds").collect()
+    assert sorted((r.request_id, r.minute - minute) for r in read) == [(7, 39), (7, 40)]

@@ -66,6 +66,17 @@ def test_a_replay_replaces_the_whole_batch(spark, write):
     assert sorted(window_store.read_store(spark, path).collect()) == sorted(again.unionByName(other).collect())
 
 
+def test_the_marked_window_opens_one_hour(spark):
+    by_time, marker = new_run_dir(spark, "by_time"), new_run_dir(spark, "marker")
+    window_store.write_by_time(backlog(spark), by_time)
+    at = START + dt.timedelta(hours=2, minutes=5)
+    window_store.write_marker(spark, marker, at, 7, START)
+    rows = window_store.read_marked_window(spark, by_time, marker)
+    assert sorted(r.city_id for r in rows.collect()) == list(range(20)) and {r.timewindow for r in rows.collect()} == {at}
+    scan = next(line for line in plan(rows).splitlines() if "hour#" in line and "PartitionFilters" in line)
+    assert "Subquery" in scan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
 def test_the_marker_survives_a_stopped_write(spark):
     path, at = new_run_dir(spark, "marker"), START
     assert window_store.read_marker(spark, path).count() == 0
