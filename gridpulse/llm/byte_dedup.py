@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from gridpulse.llm.arrays import covered, lowest, mix, text_slices
-from gridpulse.llm.frames import materialise, partitions, quoted
+from gridpulse.llm.frames import dealt, materialise, quoted, text_groups
 
 #: Bytes of an anchor; a power of two.
 GRAM = 128
@@ -170,7 +170,8 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     marked = listed.join(often, "anchor", "left_semi").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     around = texts.join(marked, "id").select("id", "text", "anchors").mapInArrow(
         _surroundings(window, gram), "anchor long, id long, start long, before long, bytes binary")
-    spans = around.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(partitions(docs))).alias("part")) \
+    parts = text_groups(texts)
+    spans = dealt(around.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts))), parts) \
         .applyInPandas(_groups(window), "id long, first long, last long") \
         .distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(

@@ -47,28 +47,32 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
     ``percent`` of them or more are equal, so single words may have been replaced, or if ``RUN`` words in a row are.
 
     The list is empty for other documents and for null texts.  An existing column of this name is replaced.
-    Items shorter than a mask can't be found; null items are ignored.  The benchmark is searched in blocks
+    An item shorter than a mask counts as quoted where all its words occur in a row; null items and items without words are ignored.  The benchmark is searched in blocks
     of bounded size, each sent to all tasks, so documents aren't shuffled for the search.
     """
     span = len(masks[0])
     items = benchmark.select(F.col(quoted(item_col)).alias("_item"), _tokens(F.col(quoted(item_text_col))).alias("_words")) \
-        .where("_item is not null and _words is not null").distinct()
-    blocks = 1 + (items.agg(F.sum(F.size("_words"))).first()[0] or 0) // BLOCK_WORDS
+        .where(F.col("_item").isNotNull() & (F.col("_words") != F.array(F.xxhash64(F.lit(""))))).distinct()
+    size = F.size("_words")
+    words, short = items.agg(F.sum(size), F.sort_array(F.collect_set(F.when(size < span, size)))).first()
+    blocks = 1 + (words or 0) // BLOCK_WORDS
 
     keyed = without(docs, ["leaked_items"]).select("*", *[k.alias(f"_text{i}") for i, k in enumerate(fingerprint(F.col(quoted(text_col))))])
-    texts = _seeded(keyed.where(F.col(quoted(text_col)).isNotNull()).select("_text0", "_text1", _tokens(F.col(quoted(text_col))).alias("_words")), masks)
+    texts = keyed.where(F.col(quoted(text_col)).isNotNull()).select("_text0", "_text1", _tokens(F.col(quoted(text_col))).alias("_words"))
     steps = F.sequence(F.lit(-AROUND), F.lit(span + AROUND - 1))
     expected = F.size(F.filter("_near", lambda word: word.isNotNull()))
     same = lambda i: F.coalesce(F.get("_near", i + AROUND) == F.get("_words", F.col("_at") + i), F.lit(False))
     equal = F.size(F.filter(steps, same))
     unbroken = F.contains(F.array_join(F.transform(steps, lambda i: F.when(same(i), "=").otherwise("-")), ""), F.lit("=" * RUN))
     quotes = []
-    for block in range(blocks):
-        known = _seeded(items.where(F.pmod(F.xxhash64("_item"), F.lit(blocks)) == block), masks) \
-            .select(F.col("_seed").alias("_key"), "_item", F.transform(steps, lambda i: F.get("_words", F.col("_at") + i)).alias("_near"))
-        # the comparison stays out of the join, whose loop runs for every word and must stay small
-        quotes.append(texts.join(F.broadcast(known), F.col("_seed") == F.col("_key"))
-                      .select("_text0", "_text1", "_item", F.when(unbroken, 0).otherwise(100 * equal - percent * expected).alias("_over")))
+    for used, chosen in [(masks, size >= span), *[(["1" * length], size == length) for length in short]]:
+        seeded = _seeded(texts, used)
+        for block in range(blocks):
+            known = _seeded(items.where(chosen & (F.pmod(F.xxhash64("_item"), F.lit(blocks)) == block)), used) \
+                .select(F.col("_seed").alias("_key"), "_item", F.transform(steps, lambda i: F.get("_words", F.col("_at") + i)).alias("_near"))
+            # the comparison stays out of the join, whose loop runs for every word and must stay small
+            quotes.append(seeded.join(F.broadcast(known), F.col("_seed") == F.col("_key"))
+                          .select("_text0", "_text1", "_item", F.when(unbroken, 0).otherwise(100 * equal - percent * expected).alias("_over")))
     found = reduce(DataFrame.union, quotes).groupBy("_text0", "_text1", "_item").agg(F.max("_over").alias("_over")) \
         .where("_over >= 0").groupBy("_text0", "_text1").agg(F.sort_array(F.collect_set("_item")).alias("_items"))
     own = [F.col(quoted(c)) for c in docs.columns if c.lower() != "leaked_items"]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, GroupedData, functions as F
 
 from gridpulse.config import new_run_dir
 
+#: Bytes of text whose hashes or strings one group gets, about.
+GROUP_BYTES = 8 << 20
 #: A word is a run of characters other than blank, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -41,3 +43,14 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
 
 def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def text_groups(texts: DataFrame) -> int:
+    """Number of groups that keeps each at about ``GROUP_BYTES`` of the column ``text``, however much there is."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(partitions(texts), -(-total // GROUP_BYTES))
+
+
+def dealt(df: DataFrame, parts: int) -> GroupedData:
+    """The groups of the column ``part``, dealt to as many tasks."""
+    return df.repartition(parts, "part").groupBy("part")

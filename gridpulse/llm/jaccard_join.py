@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridpulse.llm.arrays import grouped, lower_ascii, mix, runs, text_slices, word_codes, words
 from gridpulse.llm.components import components
-from gridpulse.llm.frames import materialise, partitions, quoted
+from gridpulse.llm.frames import dealt, materialise, quoted, text_groups
 
 #: Documents that one comparison task holds at most, about.
 BLOCK = 4096
@@ -220,10 +220,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     empty or null text has none and links with nothing.  Rows that repeat an id
     count as one document.  Rows without an id are left out.
     """
-    parts, limit = partitions(docs), small_limit(percent)
     texts = docs.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col(quoted(text_col)).alias("text")).where("id is not null")
-    shared = texts.mapInArrow(_post(n, parts), PACKED).groupBy("part").applyInPandas(_shared(parts), PACKED)
-    sets = materialise(shared.groupBy("part").applyInPandas(
+    parts, limit = text_groups(texts), small_limit(percent)
+    shared = dealt(texts.mapInArrow(_post(n, parts), PACKED), parts).applyInPandas(_shared(parts), PACKED)
+    sets = materialise(dealt(shared, parts).applyInPandas(
         _candidates(percent), "id long, n long, grams binary, digest long"), "near_duplicates")
 
     possible = sets.where("grams is not null")

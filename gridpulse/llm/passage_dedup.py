@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from gridpulse.llm.arrays import covered, grouped, lowest, mix, runs, text_slices, word_codes, words
-from gridpulse.llm.frames import partitions, quoted
+from gridpulse.llm.frames import dealt, quoted, text_groups
 
 #: Words of the n-gram that ends a prefix.
 ANCHOR = 8
@@ -133,11 +133,10 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     ``first_words``, ``last_words``) with the bounds of the runs, counted in words from 0, the end not
     included; only documents with a run are listed.
     """
-    parts = partitions(docs)
     texts = docs.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col(quoted(text_col)).alias("text")).where("id is not null")
-    return texts.mapInArrow(_suffixes(window, parts), DEALT) \
-        .groupBy("part").applyInPandas(_trees(parts), DEALT) \
-        .groupBy("part").applyInPandas(_spans(window), "_id long, first_words array<long>, last_words array<long>")
+    parts = text_groups(texts)
+    repeats = dealt(texts.mapInArrow(_suffixes(window, parts), DEALT), parts).applyInPandas(_trees(parts), DEALT)
+    return dealt(repeats, parts).applyInPandas(_spans(window), "_id long, first_words array<long>, last_words array<long>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

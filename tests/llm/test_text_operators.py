@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from gridpulse.llm import byte_dedup, decontamination, importance, jaccard_join, line_dedup, passage_dedup
+from gridpulse.llm import byte_dedup, decontamination, frames, importance, jaccard_join, line_dedup, passage_dedup
 from tests.llm import brute_force
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long, size string, Shard int"
@@ -84,6 +84,23 @@ def test_leaks_survive_replaced_words(spark):
     assert decontamination.mark_leaks(docs, bench.limit(0)).where("size(leaked_items) > 0").count() == 0
 
 
+def test_short_items_are_found_whole(spark):
+    bench = spark.createDataFrame([(1, "Seven wise owls"), (2, "owls"), (3, ""), (4, "?!"), (5, "one two three four five six seven")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "There sat seven wise, owls."), (2, "seven owls"), (3, "seven wise"), (4, ""), (5, None), (6, "..."),
+                                  (7, "zero one two three four five six seven eight"), (8, "one two three four five six")], "doc_id long, text string")
+    got = {r.doc_id: r.leaked_items for r in decontamination.mark_leaks(docs, bench).collect()}
+    assert got == {1: [1, 2], 2: [2], 3: [], 4: [], 5: [], 6: [], 7: [5], 8: []}
+
+
+@pytest.mark.parametrize("run", [passage_dedup.remove_repeated_passages, jaccard_join.near_duplicates, byte_dedup.remove_repeated_bytes])
+def test_the_number_of_groups_follows_the_text(spark, monkeypatch, run):
+    docs = frame(spark, made_up(6, 30))
+    few = sorted(run(docs).collect())
+    monkeypatch.setattr(frames, "GROUP_BYTES", 8000)
+    assert frames.text_groups(docs) > 8
+    assert sorted(run(docs).collect()) == few
+
+
 def test_held_out_accuracy(spark):
     draw = random.Random(2)
     good = lambda: " ".join(draw.choice(["river", "stone", "meadow", "cloud", "and", "the"]) for _ in range(60))
