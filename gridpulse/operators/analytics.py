@@ -154,11 +154,12 @@ def grid_power_layer(snapshot: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cities"), F.sum("power").alias("power")))
 
 
-def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
+def city_load_clusters(current: DataFrame, cities: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Groups cities with similar load profiles by k-means.
 
     Each city is described by its mean, spread, peak and trend of window
-    power, standardised across cities.  Spark's k-means iterates until the
+    power, and by its mean power per inhabitant and area, standardised across
+    cities.  Cities of unknown size count as average there.  Spark's k-means iterates until the
     centres move less than its tolerance, i.e. until assignments settle; if they
     haven't after ``max_iter`` rounds, that is an error.
     One row per city: its cluster and the features used.
@@ -170,8 +171,11 @@ def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter:
     stats = city_power_stats(current).select(
         "city_id", "windows", "mean_power", F.coalesce("stddev_power", F.lit(0.0)).alias("spread"),
         F.col("max_power").alias("peak_power"))
-    feats = stats.join(trend, "city_id")
-    cols = ["mean_power", "spread", "peak_power", "slope"]
+    by_size = ["per_1000_inhabitants", "per_km2"]
+    sized = normalised_power(stats.select("city_id", F.col("mean_power").alias("power")), cities)
+    usual = {c: F.coalesce(c, sized.agg(F.avg(c)).scalar(), F.lit(0.0)) for c in by_size}
+    feats = stats.join(trend, "city_id").join(sized.drop("power"), "city_id", "left").withColumns(usual)
+    cols = ["mean_power", "spread", "peak_power", "slope", *by_size]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True) \
         .fit(assembled).transform(assembled)
@@ -183,6 +187,13 @@ def city_load_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter:
                                           "windows", *cols)
 
 
+def continued(current: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The stored windows, and after the last of them the ``recomputed`` ones."""
+    last = current.agg(F.max("timewindow")).scalar()
+    columns = ["timewindow", "city_id", "power"]
+    return current.select(*columns).unionByName(recomputed.where(last.isNull() | (F.col("timewindow") > last)).select(*columns))
+
+
 def forecast_city_power(current: DataFrame, history: int = 60, horizon: int = 5,
                         step_seconds: int = 1) -> DataFrame:
     """Predicts each city's power for its next ``horizon`` windows.
@@ -193,17 +204,16 @@ def forecast_city_power(current: DataFrame, history: int = 60, horizon: int = 5,
     future window: city_id, timewindow, predicted_power, points.
     """
     newest = Window.partitionBy("city_id").orderBy(F.desc("timewindow"))
-    recent = current.select("city_id", "timewindow", "power", F.row_number().over(newest).alias("rank")) \
-        .where(F.col("rank") <= history)
-    x = F.unix_micros("timewindow") / F.lit(1_000_000.0)
+    recent = current.select("city_id", "timewindow", "power", F.row_number().over(newest).alias("rank"),
+                            F.first("timewindow").over(newest).alias("last")).where(F.col("rank") <= history)
+    # seconds since the newest window: large times would cost the fit its precision
+    x = (F.unix_micros("timewindow") - F.unix_micros("last")) / F.lit(1_000_000.0)
     fit = recent.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("points"), F.regr_slope(F.col("power"), x).alias("slope"),
         F.avg(x).alias("mx"), F.avg("power").alias("my"), F.max("timewindow").alias("last"))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
-    ahead = fit.select("*", steps)
-    when_ = F.timestamp_micros(F.unix_micros("last") + F.col("k") * F.lit(step_seconds * 1_000_000))
-    t = F.unix_micros(when_) / F.lit(1_000_000.0)
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(step_seconds), F.lit(horizon * step_seconds), F.lit(step_seconds))).alias("t"))
+    when_ = F.timestamp_micros(F.unix_micros("last") + F.col("t") * F.lit(1_000_000))
     predicted = F.when(F.col("slope").isNull(), F.col("my")) \
-        .otherwise(F.col("my") + F.col("slope") * (t - F.col("mx")))
+        .otherwise(F.col("my") + F.col("slope") * (F.col("t") - F.col("mx")))
     return ahead.select("city_id", when_.alias("timewindow"), predicted.alias("predicted_power"),
                         F.col("points").cast("int").alias("points"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridpulse.config import use_utc
-from gridpulse.operators import analytics, regions, store
-from gridpulse.sources.tables import read_cities, read_power_windows
+from gridpulse.functions.timeutil import before
+from gridpulse.operators import analytics, regions, store, windows
+from gridpulse.sources.messages import decode_readings
+from gridpulse.sources.tables import read_cities, read_messages, read_power_windows
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
@@ -58,11 +61,19 @@ def approx_power_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def city_load_clusters(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.city_load_clusters(_current(spark, base), k=4)
+    return analytics.city_load_clusters(_current(spark, base), read_cities(spark, base), k=4)
 
 
 def forecast_city_power(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.forecast_city_power(_current(spark, base), history=60, horizon=5)
+    """Predicts five windows after the newest ones, which messages may hold that no stored window covers yet.
+
+    Of the messages, only windows that lie wholly in their time span count.
+    """
+    current, messages = _current(spark, base), read_messages(spark, base)
+    first, last = messages.agg(F.min("timestamp")).scalar(), messages.agg(F.max("timestamp")).scalar()
+    whole = (before(F.col("timewindow"), "15 seconds") >= first) & (F.col("timewindow") <= last)
+    sums = windows.sliding_power(decode_readings(messages), "15 seconds", "1 second").where(whole)
+    return analytics.forecast_city_power(analytics.continued(current, sums), history=60, horizon=5)
 
 
 def regional_power(spark: SparkSession, base: str) -> DataFrame:

@@ -525,7 +525,11 @@ SELECT city_id, quantile_disc(power, 0.5) AS p50, quantile_disc(power, 0.95) AS
 """
 
 FORECAST_CITY_POWER = f"""
-WITH cur AS ({UPSERT_BY_KEY}),
+WITH cur AS (
+    SELECT timewindow, city_id, power FROM ({UPSERT_BY_KEY}) UNION ALL
+    SELECT timewindow, city_id, power FROM ({SLIDING_POWER})
+    WHERE timewindow > (SELECT max(timewindow) FROM power_windows) AND timewindow <= (SELECT max("timestamp") FROM meter_messages)
+      AND timewindow - INTERVAL 15 SECOND >= (SELECT min("timestamp") FROM meter_messages)),
 recent AS (SELECT *, max(timewindow) OVER (PARTITION BY city_id) AS last FROM cur
            QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY timewindow DESC) <= 60),
 fit AS (SELECT city_id, count(*) AS points,

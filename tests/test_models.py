@@ -25,8 +25,18 @@ def test_clusters_cover_every_city(spark):
     for c in range(12):
         level = 100 if c < 6 else 5000
         rows += [(s, c, level + (s % 3) * (1 + c % 2)) for s in range(20)]
-    out = analytics.city_load_clusters(current(spark, rows), k=2).collect()
+    cities = spark.createDataFrame([(c, 1000, 2.0) for c in range(11) if c != 3] + [(3, None, 0.0)], "city_id long, population int, area float")
+    out = analytics.city_load_clusters(current(spark, rows), cities, k=2).collect()
     assert len(out) == 12 and {r.cluster for r in out} <= {0, 1}
     low = {r.cluster for r in out if r.city_id < 6}
     high = {r.cluster for r in out if r.city_id >= 6}
     assert len(low) == 1 and len(high) == 1 and low != high
+
+
+def test_forecasts_hold_on_windows_that_were_held_out(spark):
+    power = lambda s: 500 + 3 * s + (s % 2)
+    held = current(spark, [(s, 1, power(s)) for s in range(100)])
+    newer = current(spark, [(s, 1, power(s) if s >= 100 else -1) for s in range(90, 150)])
+    for r in analytics.forecast_city_power(analytics.continued(held, newer), history=60, horizon=5).collect():
+        s = int((r.timewindow - BASE).total_seconds())
+        assert 150 <= s < 155 and abs(r.predicted_power - power(s)) < 2
