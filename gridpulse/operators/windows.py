@@ -1,11 +1,11 @@
 """Sliding and tumbling sums of readings per city.
 
 A window labelled T (a whole multiple of the slide since the epoch) holds
-the readings with ``T - size <= ts < T``.  Batch sums run in two partial
-aggregations: first per city and slide, then each slide sum is fanned out
-to the ``size / slide`` windows that contain it.  Both steps combine
-map-side, so a hot city or a dense second never lands whole in one task,
-and the fan-out multiplies slide sums, not raw readings.
+the readings with ``T - size <= ts < T``.  Sums run in two steps: first per
+city and slide, combined map-side, so a hot city or a dense second never lands
+whole in one task.  The slide sums, at most one per city and slide, then
+go to the task of their city, and only there is each fanned out to the ``size / slide``
+windows that contain it.  So slide sums are shuffled, not windows.
 """
 
 from __future__ import annotations
@@ -24,6 +24,17 @@ def window_steps(size, slide) -> tuple[int, int, int]:
     return size_us, slide_us, size_us // slide_us
 
 
+def window_sums(sums: DataFrame, key: str, steps: int, tasks: int | None = None) -> DataFrame:
+    """Sums of ``steps`` slides, (key, end_slot, power), from one row per key and slide, (key, slot, v).
+
+    The result lies in ``tasks`` tasks by ``key``.  Their number is fixed, because a task makes many more rows than it reads.
+    """
+    tasks = tasks or int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = F.sequence(F.col("slot") + 1, F.col("slot") + steps)
+    return (sums.repartition(tasks, key).select(key, "v", F.explode(ends).alias("end_slot"))
+            .groupBy(key, "end_slot").agg(F.sum("v").alias("power")))
+
+
 def sliding_power(readings: DataFrame, size="15 seconds", slide="1 second",
                   key: str = "city_id", ts: str = "ts", value: str = "value") -> DataFrame:
     """Sum of ``value`` per key and sliding window: (timewindow, key, power).
@@ -36,11 +47,8 @@ def sliding_power(readings: DataFrame, size="15 seconds", slide="1 second",
                          floor_div(F.unix_micros(F.col(ts)), slide_us).alias("slot"),
                          F.col(value).alias("v"))
                  .groupBy(key, "slot").agg(F.sum("v").alias("v")))
-    fanned = per_slide.select(
-        key, "v", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + steps)).alias("end_slot"))
-    return (fanned.groupBy("end_slot", key).agg(F.sum("v").alias("power"))
-            .select(F.timestamp_micros(F.col("end_slot") * F.lit(slide_us)).alias("timewindow"),
-                    F.col(key), "power"))
+    return window_sums(per_slide, key, steps).select(
+        F.timestamp_micros(F.col("end_slot") * F.lit(slide_us)).alias("timewindow"), F.col(key), "power")
 
 
 def tumbling_power(readings: DataFrame, size="60 seconds", key: str = "city_id",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridpulse.operators import lookups
+from gridpulse.operators import lookups, windows
 from gridpulse.plans import analytics, lookups as lookup_jobs, readings
 from gridpulse.sources.tables import read_power_windows
 
@@ -42,3 +42,9 @@ def test_window_sums_combine_map_side(spark, data_root):
     plan = plan_text(readings.sliding_power(spark, f"{data_root}/sf0.001"))
     assert plan.count("partial_sum") >= 2
     assert "SortAggregate" not in plan
+
+
+def test_windows_are_not_shuffled(spark):
+    sums = spark.createDataFrame([(1, 5, 2.0)], "city_id long, slot long, v double")
+    plan = plan_text(windows.window_sums(sums, "city_id", 15))
+    assert plan.index("Generate explode") < plan.index("Exchange")
