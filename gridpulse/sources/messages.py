@@ -101,8 +101,12 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per message identity; copies are identical, so any one is kept."""
-    return messages.dropDuplicates(schemas.MESSAGE_ID).select(*schemas.MESSAGE_COLUMNS)
+    """One row per message identity; copies are identical, so any one is kept.
+
+    Copies are rare, so messages are dealt by identity first: looking for copies in each part of the input would
+    only sort all payloads once more.
+    """
+    return messages.repartition(*schemas.MESSAGE_ID).dropDuplicates(schemas.MESSAGE_ID).select(*schemas.MESSAGE_COLUMNS)
 
 
 def encode_payload(readings: DataFrame) -> Column:

@@ -78,3 +78,9 @@ def test_sums_count_a_repeated_message_once(spark):
     got = {((r.timewindow - TS).total_seconds(), r.city_id): r.power
            for r in windows.sliding_power(msg.decode_readings(df)).collect()}
     assert got == want
+
+
+def test_payloads_are_not_sorted_before_copies_are_brought_together(spark, data_root):
+    found = msg.dedup_messages(spark.read.parquet(f"{data_root}/sf0.001/meter_messages.parquet"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
