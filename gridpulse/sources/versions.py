@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -12,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def empty(spark: SparkSession, columns: str) -> DataFrame:
+    """A table without rows; Spark knows that it is empty, so nothing is shuffled to be joined with it."""
+    fields = StructType.fromDDL(columns)
+    return spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 class Versions:
     """A table cut into blocks, of which every batch reads the state before it and writes the state after it.
 
@@ -27,7 +34,7 @@ class Versions:
     def _read(self, folders: list[str]) -> DataFrame:
         schema = f"{self.columns}, batch_id long"
         return self.spark.read.schema(f"{schema}, block long, folder int").option("basePath", self.path).parquet(*folders) if folders \
-            else self.spark.createDataFrame([], f"{schema}, block long, folder int")
+            else empty(self.spark, f"{schema}, block long, folder int")
 
     def before(self, batch_id: int, blocks: list[int]) -> DataFrame:
         """The rows of ``blocks`` that earlier batches left."""

@@ -47,7 +47,7 @@ class SeenOffsets:
         cell = floor_div(F.col("offset"), CELL)
         near = self.known.select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "first", "last",
                                  F.explode(F.sequence(floor_div(F.col("first"), CELL), floor_div(F.col("last"), CELL))).alias("_cell"))
-        return batch.dropDuplicates(schemas.MESSAGE_ID).join(
+        return batch.repartition(*schemas.MESSAGE_ID).dropDuplicates(schemas.MESSAGE_ID).join(
             near, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")) & (cell == F.col("_cell"))
             & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
 

@@ -57,3 +57,10 @@ def test_no_messages(spark):
     none = offsets.unseen(batch_of(spark, [(0, 1)]).where(F.lit(False)), 0)
     offsets.add(none, 0)
     assert none.count() == 0 and set(schemas.MESSAGE_ID) <= set(none.columns)
+
+
+def test_a_first_batch_is_shuffled_once(spark):
+    messages = spark.createDataFrame([("t", 0, 5, "a"), ("t", 0, 5, "a")], "topic string, partition int, offset long, value string")
+    fresh = SeenOffsets(spark, f"{tempfile.mkdtemp()}/seen").unseen(messages, 0)
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert fresh.count() == 1
