@@ -45,26 +45,36 @@ def _city_table(spark: SparkSession, path: str) -> str:
     return name
 
 
-def _load(rows: DataFrame, path: str, group: Column, write) -> None:
-    """Deal distinct rows to tasks by ``group`` and time, hand them to ``write``, and then list their batches."""
+def _load(rows: DataFrame, path: str, group: Column, write, batch_id: int | None) -> None:
+    """Deal distinct rows to tasks by ``group`` and time, hand them to ``write``, and then list their batches.
+
+    With a ``batch_id``, the rows are that batch, have no copies, and lie in tasks of a fit size already.
+    """
     load = F.lit(time.time_ns()).cast("long").alias("load")
     rows = rows.select(*schemas.STORED_COLUMNS)
+    if batch_id is not None:
+        write(rows.select("*", load))
+        rows.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), load).coalesce(1).write.mode("append").parquet(f"{path}/{LOADS}")
+        return
     write(rows.withColumns({"_group": group, "_task": F.floor(F.unix_seconds("timewindow") / TASK_SECONDS)})
           .repartition("_group", "_task").dropDuplicates().select(*schemas.STORED_COLUMNS, load))
     rows.select("batch_id").distinct().select("batch_id", load).coalesce(1).write.mode("append").parquet(f"{path}/{LOADS}")
 
 
-def write_by_time(rows: DataFrame, path: str) -> None:
-    """Store rows by window time, replacing the batches they belong to."""
+def write_by_time(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Store rows by window time, replacing the batches they belong to.
+
+    Give the ``batch_id`` of rows that are one batch without copies, dealt to tasks by city: they are then written where they lie.
+    """
     hour = _hour(F.col("timewindow"))
     _load(rows, path, hour, lambda dealt: dealt.withColumn("hour", hour).sortWithinPartitions("hour", "timewindow", "city_id")
-          .write.mode("append").partitionBy("hour").parquet(f"{path}/{ROWS}"))
+          .write.mode("append").partitionBy("hour").parquet(f"{path}/{ROWS}"), batch_id)
 
 
-def write_by_city(rows: DataFrame, path: str) -> None:
-    """Store rows by city, newest window first, replacing their batches."""
+def write_by_city(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Store rows by city, newest window first, replacing their batches; ``batch_id`` as for ``write_by_time``."""
     _load(rows, path, F.pmod(F.hash("city_id"), F.lit(BUCKETS)),
-          lambda dealt: dealt.withColumn("age", -F.unix_micros("timewindow")).write.insertInto(_city_table(rows.sparkSession, path)))
+          lambda dealt: dealt.withColumn("age", -F.unix_micros("timewindow")).write.insertInto(_city_table(rows.sparkSession, path)), batch_id)
 
 
 def _current(rows: DataFrame, path: str) -> DataFrame:

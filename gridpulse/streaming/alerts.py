@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.timeutil import shift, to_micros
 from gridpulse.sources.versions import Versions, exists
-from gridpulse.streaming.windows import newest_reading, run_windows
+from gridpulse.streaming.windows import ClosedWindows, newest_reading, run_windows
 
 #: Rows before a row whose mean is its city's usual power.
 USUAL_ROWS = 60
@@ -30,9 +30,9 @@ class AlertWriter:
         self.alerts, self.slide = f"{root}/alerts", to_micros(slide)
         self.recent = Versions(spark, f"{root}/recent", RECENT)
 
-    def __call__(self, closed: DataFrame, batch_id: int) -> None:
+    def __call__(self, closed: ClosedWindows, batch_id: int) -> None:
         carried = self.recent.before(batch_id, list(range(BLOCKS))).drop("block").withColumn("new", F.lit(False))
-        rows = carried.unionByName(closed.withColumn("new", F.lit(True)), allowMissingColumns=True)
+        rows = carried.unionByName(closed.rows().withColumn("new", F.lit(True)), allowMissingColumns=True)
         city = Window.partitionBy("city_id")
         earlier = city.orderBy("timewindow").rowsBetween(-USUAL_ROWS, -1)
         high = (F.count("power").over(earlier) == USUAL_ROWS) & (F.col("power") > FACTOR * F.avg("power").over(earlier) + MARGIN)

@@ -13,13 +13,40 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.functions.timeutil import floor_div, to_micros
-from gridpulse.operators.windows import attach_attributes, window_steps
+from gridpulse.operators.windows import attach_attributes, window_steps, window_sums
 from gridpulse.sources import window_store
 from gridpulse.streaming.ingest import classified_stream, with_trigger, write_rejects
 from gridpulse.streaming.seen import SeenOffsets
 from gridpulse.sources.versions import Versions
 
 OPEN = "city_id long, slot long, value double, newest long"
+#: Slide sums whose windows one task makes, about.
+TASK_SLIDES = 100_000
+
+
+class ClosedWindows:
+    """The windows that a micro-batch closes, made from the slide sums whenever they are asked for.
+
+    They are many times as many as the slide sums, so they are neither kept nor shuffled.
+    """
+
+    def __init__(self, sums: DataFrame, steps: int, slide: int, after: int | None, until: int | None):
+        self.slide, self.steps, self.until = slide, steps, until
+        self.closing = lambda end: F.lit(False) if until is None else (end <= until) & (F.lit(True) if after is None else end > after)
+        self.sums = sums.where(self.closing(F.least(F.col("slot") + steps, F.lit(until).cast("long"))) & (F.col("slot") < F.lit(until).cast("long")))
+
+    def rows(self, multiple: int = 1) -> DataFrame:
+        """(timewindow, city_id, power), dealt by city to a multiple of ``multiple`` tasks."""
+        tasks = multiple * -(-max(1, self.sums.count()) // (TASK_SLIDES * multiple))
+        return window_sums(self.sums.withColumnRenamed("value", "v"), "city_id", self.steps, tasks) \
+            .where(self.closing(F.col("end_slot"))) \
+            .select(F.timestamp_micros(F.col("end_slot") * self.slide).alias("timewindow"), "city_id", "power")
+
+    def newest(self, cities: DataFrame):
+        """The greatest window time of any of the ``cities``."""
+        end = F.least(F.max("slot") + self.steps, F.lit(self.until).cast("long"))
+        return self.sums.join(cities.select("city_id"), "city_id", "left_semi").agg(F.timestamp_micros(end * self.slide)).first()[0] \
+            if self.until is not None else None
 
 
 class OpenWindows:
@@ -28,26 +55,25 @@ class OpenWindows:
     def __init__(self, spark: SparkSession, path: str, size="15 seconds", slide="1 second", delay="0 seconds"):
         _, self.slide, self.steps = window_steps(size, slide)
         self.delay = to_micros(delay)
+        self.sums: DataFrame | None = None
         self.versions = Versions(spark, path, OPEN)
 
-    def close(self, readings: DataFrame, times: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def close(self, readings: DataFrame, times: DataFrame, batch_id: int) -> tuple[ClosedWindows, DataFrame]:
         """Adds the ``readings`` of a micro-batch and moves the watermark to the greatest ``ts`` in ``times``.
 
-        Returns the windows that this closes, as (timewindow, city_id, power), and what ``keep`` has to store.
+        Returns the windows that this closes, and what ``keep`` has to store; call ``release`` when both are done with.
         """
         carried = self.versions.before(batch_id, [0])
         before = carried.agg(F.max("newest")).first()[0]
         newest = max((t for t in (before, times.agg(F.max(F.unix_micros("ts"))).first()[0]) if t is not None), default=None)
         sums = (carried.where(F.col("slot").isNotNull()).select("city_id", "slot", "value")
                 .unionByName(readings.select("city_id", floor_div(F.unix_micros("ts"), self.slide).alias("slot"), "value"))
-                .groupBy("city_id", "slot").agg(F.sum("value").alias("value")))
-        closed = lambda slot, time: F.lit(False) if time is None else slot * self.slide <= time - self.delay
-        end = F.col("end")
-        windows = (sums.select("city_id", "value", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + self.steps)).alias("end"))
-                   .where(closed(end, newest) & ~closed(end, before))
-                   .groupBy("end", "city_id").agg(F.sum("value").alias("power"))
-                   .select(F.timestamp_micros(end * self.slide).alias("timewindow"), "city_id", "power"))
-        needed = sums.where(~closed(F.col("slot") + self.steps, newest)).withColumn("newest", F.lit(newest).cast("long"))
+                .groupBy("city_id", "slot").agg(F.sum("value").alias("value"))).persist()
+        self.sums = sums
+        last = lambda time: None if time is None else (time - self.delay) // self.slide
+        windows = ClosedWindows(sums, self.steps, self.slide, last(before), last(newest))
+        needed = sums.where(F.lit(True) if newest is None else F.col("slot") + self.steps > last(newest)) \
+            .withColumn("newest", F.lit(newest).cast("long"))
         watermark = carried.sparkSession.createDataFrame([(None, None, None, newest)], OPEN)
         return windows, needed.unionByName(watermark).withColumn("block", F.lit(0).cast("long"))
 
@@ -55,6 +81,10 @@ class OpenWindows:
         """Stores what the next micro-batch needs; call this when the closed windows are written."""
         self.versions.write(state, batch_id)
 
+    def release(self) -> None:
+        if self.sums is not None:
+            self.sums.unpersist()
+
 
 def live_clock(spark: SparkSession) -> DataFrame:
     """The current time, once a second.
@@ -78,7 +108,7 @@ def newest_reading(spark: SparkSession, root: str) -> Column:
 
 def run_windows(spark: SparkSession, messages: DataFrame, root: str, write, size="15 seconds", slide="1 second", delay="0 seconds",
                 trigger: str | None = None, clock: DataFrame | None = None):
-    """Starts a query that hands each micro-batch's closed windows to ``write(windows, batch_id)`` and quarantines undecodable messages.
+    """Starts a query that hands each micro-batch's ``ClosedWindows`` to ``write(windows, batch_id)`` and quarantines undecodable messages.
 
     A micro-batch that was stopped runs again with the same windows, so ``write`` has to replace what it wrote for that batch.
     """
@@ -89,17 +119,20 @@ def run_windows(spark: SparkSession, messages: DataFrame, root: str, write, size
         stream = stream.unionByName(clock, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # else every use decodes the messages again
         rows = seen.unseen(batch.where(F.col("topic").isNotNull()), batch_id).persist()
-        readings = rows.where(F.col("reason").isNull())
-        times = readings.select("ts").unionByName(batch.where(F.col("topic").isNull()).select("ts"))
-        closed, state = windows.close(readings, times, batch_id)
         try:
+            readings = rows.where(F.col("reason").isNull())
+            times = readings.select("ts").unionByName(batch.where(F.col("topic").isNull()).select("ts"))
+            closed, state = windows.close(readings, times, batch_id)
             write_rejects(rows, batch_id, f"{root}/quarantine")
             write(closed, batch_id)
             windows.keep(state, batch_id)
             seen.add(rows, batch_id)
         finally:
+            windows.release()
             rows.unpersist()
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     return with_trigger(writer, trigger).start()
@@ -108,8 +141,8 @@ def run_windows(spark: SparkSession, messages: DataFrame, root: str, write, size
 def run_sliding_power(spark: SparkSession, messages: DataFrame, root: str, size="15 seconds", slide="1 second",
                       delay="0 seconds", trigger: str | None = None):
     """Starts a query that appends every closed window once to ``root/sums``."""
-    def write(closed: DataFrame, batch_id: int) -> None:
-        (closed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    def write(closed: ClosedWindows, batch_id: int) -> None:
+        (closed.rows().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/sums"))
 
     return run_windows(spark, messages, root, write, size, slide, delay, trigger)
@@ -137,20 +170,17 @@ class WindowStoreWriter:
         self.by_city = by_city
         self.marker = marker
 
-    def __call__(self, closed: DataFrame, batch_id: int) -> None:
-        spark = closed.sparkSession
-        rows = attach_attributes(closed, self.cities).select(*schemas.WINDOW_ROW).persist()
-        try:
-            newest = rows.agg(F.max("timewindow")).first()[0]
-            if newest is None:
-                return
-            stamped = rows.select(*schemas.WINDOW_ROW, F.lit(newest).cast("timestamp").alias("written_at"),
-                                  F.lit(batch_id).cast("long").alias("batch_id"))
-            window_store.write_by_time(stamped, self.by_time)
-            window_store.write_by_city(stamped, self.by_city)
-            window_store.write_marker(spark, self.marker, newest, batch_id, newest)
-        finally:
-            rows.unpersist()
+    def __call__(self, closed: ClosedWindows | DataFrame, batch_id: int) -> None:
+        made = isinstance(closed, ClosedWindows)
+        newest = closed.newest(self.cities) if made else attach_attributes(closed, self.cities).agg(F.max("timewindow")).first()[0]
+        if newest is None:
+            return
+        stamped = lambda rows: attach_attributes(rows, self.cities).select(
+            *schemas.WINDOW_ROW, F.lit(newest).cast("timestamp").alias("written_at"), F.lit(batch_id).cast("long").alias("batch_id"))
+        dealt = batch_id if made else None
+        window_store.write_by_time(stamped(closed.rows() if made else closed), self.by_time, dealt)
+        window_store.write_by_city(stamped(closed.rows(window_store.BUCKETS) if made else closed), self.by_city, dealt)
+        window_store.write_marker(self.cities.sparkSession, self.marker, newest, batch_id, newest)
 
 
 def run_power_window_job(spark: SparkSession, messages: DataFrame, cities: DataFrame, root: str,

@@ -77,3 +77,15 @@ def test_stream_equals_batch_on_closed_windows(spark, data_root):
     a = sorted((r.timewindow, r.city_id, round(r.power, 6)) for r in streamed.collect())
     b = sorted((r.timewindow, r.city_id, round(r.power, 6)) for r in batch.collect())
     assert a == b
+
+
+def test_closed_windows_are_made_after_the_shuffle(spark):
+    sums = spark.createDataFrame([(7, 10, 1.5), (7, 12, 2.0), (8, 30, 9.0)], "city_id long, slot long, value double")
+    closed = windows.ClosedWindows(sums, steps=3, slide=1_000_000, after=11, until=14)
+    rows = closed.rows(16)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")
+    got = {(int(r.timewindow.timestamp()), r.city_id): r.power for r in rows.collect()}
+    assert got == {(12, 7): 1.5, (13, 7): 3.5, (14, 7): 2.0}
+    assert int(closed.newest(spark.createDataFrame([(7,)], "city_id long")).timestamp()) == 14
+    assert closed.newest(spark.createDataFrame([(8,)], "city_id long")) is None
