@@ -30,9 +30,10 @@ class AlertWriter:
         self.alerts, self.slide = f"{root}/alerts", to_micros(slide)
         self.recent = Versions(spark, f"{root}/recent", RECENT)
 
-    def __call__(self, closed: ClosedWindows, batch_id: int) -> None:
+    def __call__(self, closed: ClosedWindows | DataFrame, batch_id: int) -> None:
+        closed = closed.rows() if isinstance(closed, ClosedWindows) else closed
         carried = self.recent.before(batch_id, list(range(BLOCKS))).drop("block").withColumn("new", F.lit(False))
-        rows = carried.unionByName(closed.rows().withColumn("new", F.lit(True)), allowMissingColumns=True)
+        rows = carried.unionByName(closed.withColumn("new", F.lit(True)), allowMissingColumns=True)
         city = Window.partitionBy("city_id")
         earlier = city.orderBy("timewindow").rowsBetween(-USUAL_ROWS, -1)
         high = (F.count("power").over(earlier) == USUAL_ROWS) & (F.col("power") > FACTOR * F.avg("power").over(earlier) + MARGIN)

@@ -44,7 +44,7 @@ class ClosedWindows:
 
     def newest(self, cities: DataFrame):
         """The greatest window time of any of the ``cities``."""
-        end = F.least(F.max("slot") + self.steps, F.lit(self.until).cast("long"))
+        end = F.max(F.least(F.col("slot") + self.steps, F.lit(self.until).cast("long")))
         return self.sums.join(cities.select("city_id"), "city_id", "left_semi").agg(F.timestamp_micros(end * self.slide)).first()[0] \
             if self.until is not None else None
 
