@@ -1,5 +1,6 @@
 """Served documents agree with a brute-force pandas answer per request."""
 
+import datetime as dt
 import json
 
 import pandas as pd
@@ -74,3 +75,19 @@ def test_a_history_reads_only_the_minutes_it_needs(spark):
     minute = int(start.timestamp()) // 60
     read = serving.minutes_to_read(asks, writes, "3600 seconds").collect()
     assert sorted((r.request_id, r.minute - minute) for r in read) == [(7, 39), (7, 40)]
+
+
+def test_documents_are_made_after_the_last_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(serving, "SHARE", 2)
+    start = dt.datetime(2026, 11, 4, 6)
+    writes = spark.createDataFrame([(start, 1, 1.0, start, 1), (start, 2, 2.0, start, 1), (start, 1, 5.0, start + dt.timedelta(seconds=3), 2)],
+                                   "timewindow timestamp, city_id long, power double, written_at timestamp, batch_id long") \
+        .selectExpr("*", "float(50) lat", "float(8) lon", "'Lindenau' name", "float(7) area", "300 population")
+    asks = spark.createDataFrame([(i, start + dt.timedelta(seconds=i), start) for i in range(7)] + [(9, start, None)],
+                                 "request_id long, received_at timestamp, at timestamp")
+    answered = serving._snapshots(asks, writes, "5 seconds")
+    plan = answered._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("lambdafunction") < plan.index("Exchange")
+    got = {r.request_id: r.power and [(p.city.cityId, p.power) for p in r.power] for r in answered.collect()}
+    first, second = [(1, 1.0), (2, 2.0)], [(1, 5.0), (2, 2.0)]
+    assert got == {0: first, 1: first, 2: first, 3: second, 4: second, 5: [(1, 5.0)], 6: [(1, 5.0)], 9: None}
