@@ -46,8 +46,10 @@ def _deal(pivots: np.ndarray, reach: float):
             row, cell = np.nonzero((beyond <= (reach + 1e-9) * apart[home]) & (np.arange(len(pivots)) < home[:, None]))
             row, cell = np.r_[np.arange(len(near)), row], np.r_[home, cell]
             packed = np.array([v.tobytes() for v in unit], dtype=object)
-            yield pd.DataFrame({"cell": cell, "block": 0, "home": home[row] == cell, "id": batch.id.values[row],
-                                "copies": batch.copies.values[row], "vector": packed[row]})
+            for first in range(0, len(row), BLOCK):  # a vector can go to hundreds of cells, so the copies of a batch aren't sent at once
+                r, c = row[first:first + BLOCK], cell[first:first + BLOCK]
+                yield pd.DataFrame({"cell": c, "block": 0, "home": home[r] == c, "id": batch.id.values[r],
+                                    "copies": batch.copies.values[r], "vector": packed[r]})
     return deal
 
 

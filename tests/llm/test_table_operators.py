@@ -5,6 +5,9 @@ import random
 import tempfile
 import zlib
 
+import numpy as np
+import pandas as pd
+
 from gridpulse.llm import mixing, sharding, vector_join, warc
 from tests.llm import brute_force
 
@@ -86,3 +89,13 @@ def test_archive_round_trip(spark):
         frames = {(r.frame_start, r.frame_bytes) for r in index.where(index.bundle == bundle).collect()}
         sizes = [packed for packed, _ in warc.seek_table(bundle)]
         assert sorted(frames) == [(sum(sizes[:i]), s) for i, s in enumerate(sizes)]
+
+
+def test_vectors_are_sent_to_their_cells_in_bounded_pieces(monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK", 10)
+    draw = np.random.default_rng(3)
+    batch = pd.DataFrame({"id": range(40), "copies": 1, "vector": list(draw.normal(size=(40, 8)))})
+    sent = list(vector_join._deal(vector_join._unit(list(draw.normal(size=(16, 8)))), 2.0)([batch]))
+    assert max(map(len, sent)) == 10
+    home = pd.concat(sent).query("home")
+    assert sorted(home.id) == list(range(40)) and sum(map(len, sent)) > 80
