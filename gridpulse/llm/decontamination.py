@@ -17,12 +17,13 @@ AROUND = 6
 RUN = 13
 #: Benchmark words that are held in memory at once; a larger benchmark is searched in blocks.
 BLOCK_WORDS = 200_000
+#: Places that are searched together.
+PIECE = 128
 
 
-def _tokens(text: Column) -> Column:
-    """Hashes of the lower-case runs of letters and digits, so that case and punctuation don't matter."""
-    words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _words(text: Column) -> Column:
+    """The lower-case runs of letters and digits, so that case and punctuation don't matter."""
+    return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def _seeds(words: Column, at: Column, masks: Sequence[str]) -> Column:
@@ -32,10 +33,20 @@ def _seeds(words: Column, at: Column, masks: Sequence[str]) -> Column:
 
 
 def _seeded(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """A row for every place and mask; ``_words`` holds the text's words."""
-    last = F.size("_words") - len(masks[0])
-    return rows.withColumn("_at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))) \
-        .withColumn("_seed", F.explode(_seeds(F.col("_words"), F.col("_at"), masks)))
+    """A row for every place and mask of the texts, whose words are in ``_text``.
+
+    It carries ``_words``, the hashes of the words in a piece of the text, and not those of the whole text: Spark holds
+    all matches of an input row in memory at once, and a long text may have one at every place.
+    A piece has ``AROUND`` more words on either side of its places, null where the text has none.
+    """
+    edge, span = F.array_repeat(F.lit(None).cast("string"), AROUND), len(masks[0])
+    last = F.size("_text") - 2 * AROUND - span
+    starts = F.when(last >= 0, F.sequence(F.lit(1), last + 1, F.lit(PIECE)))
+    pieces = F.transform(starts, lambda start: F.slice("_text", start, PIECE + span - 1 + 2 * AROUND))
+    return (rows.withColumn("_text", F.concat(edge, "_text", edge)).withColumn("_piece", F.explode(pieces)).drop("_text")
+            .withColumn("_words", F.transform("_piece", lambda word: F.when(word.isNotNull(), F.xxhash64(word)))).drop("_piece")
+            .withColumn("_at", F.explode(F.sequence(F.lit(AROUND), F.size("_words") - AROUND - span)))
+            .withColumn("_seed", F.explode(_seeds(F.col("_words"), F.col("_at"), masks))))
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_col: str = "item_id",
@@ -51,14 +62,14 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
     of bounded size, each sent to all tasks, so documents aren't shuffled for the search.
     """
     span = len(masks[0])
-    items = benchmark.select(F.col(quoted(item_col)).alias("_item"), _tokens(F.col(quoted(item_text_col))).alias("_words")) \
-        .where(F.col("_item").isNotNull() & (F.col("_words") != F.array(F.xxhash64(F.lit(""))))).distinct()
-    size = F.size("_words")
+    items = benchmark.select(F.col(quoted(item_col)).alias("_item"), _words(F.col(quoted(item_text_col))).alias("_text")) \
+        .where(F.col("_item").isNotNull() & (F.col("_text") != F.array(F.lit("")))).distinct()
+    size = F.size("_text")
     words, short = items.agg(F.sum(size), F.sort_array(F.collect_set(F.when(size < span, size)))).first()
     blocks = 1 + (words or 0) // BLOCK_WORDS
 
     keyed = without(docs, ["leaked_items"]).select("*", *[k.alias(f"_text{i}") for i, k in enumerate(fingerprint(F.col(quoted(text_col))))])
-    texts = keyed.where(F.col(quoted(text_col)).isNotNull()).select("_text0", "_text1", _tokens(F.col(quoted(text_col))).alias("_words"))
+    texts = keyed.where(F.col(quoted(text_col)).isNotNull()).select("_text0", "_text1", _words(F.col(quoted(text_col))).alias("_text"))
     steps = F.sequence(F.lit(-AROUND), F.lit(span + AROUND - 1))
     expected = F.size(F.filter("_near", lambda word: word.isNotNull()))
     same = lambda i: F.coalesce(F.get("_near", i + AROUND) == F.get("_words", F.col("_at") + i), F.lit(False))

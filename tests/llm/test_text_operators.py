@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.llm import byte_dedup, decontamination, frames, importance, jaccard_join, line_dedup, passage_dedup
 from tests.llm import brute_force
@@ -84,6 +85,18 @@ def test_leaks_survive_replaced_words(spark):
     assert decontamination.mark_leaks(docs, bench.limit(0)).where("size(leaked_items) > 0").count() == 0
 
 
+def test_long_texts_may_match_at_every_place(spark):
+    """Texts and items longer than a piece, with matches at either end, and made-up texts that repeat an item thousands of times."""
+    words = [f"w{i}" for i in range(400)]
+    bench = spark.createDataFrame([(1, " ".join(words[:10])), (2, " ".join(words[390:])), (3, " ".join(f"v{w}" for w in words)),
+                                   (4, " ".join(words[120:136]))], "item_id long, text string")
+    texts = [" ".join(words), " ".join(words[10:390]), "a " + " ".join(f"v{w}" for w in words[120:140]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").unionByName(
+        spark.range(4, 8, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit(texts[0][:30]), 3000), "id").alias("text")))
+    got = {r.doc_id: r.leaked_items for r in decontamination.mark_leaks(docs, bench).collect()}
+    assert got == {0: [1, 2, 4], 1: [4], 2: [3], 3: []} | {i: [1] for i in range(4, 8)}
+
+
 def test_short_items_are_found_whole(spark):
     bench = spark.createDataFrame([(1, "Seven wise owls"), (2, "owls"), (3, ""), (4, "?!"), (5, "one two three four five six seven")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "There sat seven wise, owls."), (2, "seven owls"), (3, "seven wise"), (4, ""), (5, None), (6, "..."),
