@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.functions.timeutil import as_timestamp, before, floor_div, to_micros
+from gridpulse.operators.windows import attach_attributes, windows_beside
 
 DEFAULT_TTL = "3600 seconds"
 
@@ -116,23 +117,23 @@ def orphan_windows(writes: DataFrame, marks: DataFrame) -> DataFrame:
             .groupBy("timewindow").agg(F.count(F.lit(1)).alias("cities")))
 
 
-def backfill_rows(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The writes that bring ``stored`` up to date with recomputed window rows.
+def backfill_rows(readings: DataFrame, cities: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current row of every window that the readings give, once ``stored`` is brought up to date with them.
 
-    A row is left out if the current row of its key has the same attributes and power.  The
-    others share a ``written_at`` and a ``batch_id`` above all stored ones, so they
-    win the upsert, and running a backfill again appends nothing.
+    ``written_at`` and ``batch_id`` are null in the rows that have to be written.  The others are stored
+    already, with the same attributes and power.
     """
-    current = upsert_by_key(stored).select(*[F.col(c).alias(f"_{c}") for c in schemas.WINDOW_ROW])
-    same = (F.col("timewindow") == F.col("_timewindow")) & (F.col("city_id") == F.col("_city_id")) \
-        & (F.abs(F.col("power") - F.col("_power")) <= 1e-6)
+    master = cities.select("city_id", *[F.col(c).alias(f"_{c}") for c in schemas.ATTRIBUTES])
+    alike = F.lit(True)
     for c in schemas.ATTRIBUTES:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    moment = F.coalesce(stored.agg(F.max("written_at") + F.expr("interval 1 millisecond")).scalar(),
-                        recomputed.agg(F.max("timewindow")).scalar())
-    batch = F.coalesce(stored.agg(F.max("batch_id") + 1).scalar(), F.lit(0))
-    return recomputed.join(current, same, "left_anti").select(
-        *schemas.WINDOW_ROW, moment.alias("written_at"), batch.cast("long").alias("batch_id"))
+        alike = alike & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    current = upsert_by_key(stored).join(master, "city_id").where(alike) \
+        .select(*schemas.WINDOW_KEY, F.col("power").alias("stored_power"), "written_at", "batch_id")
+    same = F.abs(F.col("summed") - F.col("stored_power")) <= 1e-6
+    rows = windows_beside(readings, current).where("summed is not null").select(
+        *schemas.WINDOW_KEY, F.when(same, F.col("stored_power")).otherwise(F.col("summed")).alias("power"),
+        *[F.when(same, F.col(c)).alias(c) for c in ("written_at", "batch_id")])
+    return attach_attributes(rows, cities).select(*schemas.STORED_COLUMNS)
 
 
 def write_latency(writes: DataFrame) -> DataFrame:

@@ -17,6 +17,10 @@ from gridpulse import schemas
 from gridpulse.functions.timeutil import floor_div, to_micros
 
 
+#: Slide sums whose windows one task makes, about.
+TASK_SLIDES = 100_000
+
+
 def window_steps(size, slide) -> tuple[int, int, int]:
     size_us, slide_us = to_micros(size), to_micros(slide)
     if slide_us <= 0 or size_us <= 0 or size_us % slide_us:
@@ -51,6 +55,26 @@ def sliding_power(readings: DataFrame, size="15 seconds", slide="1 second",
         F.timestamp_micros(F.col("end_slot") * F.lit(slide_us)).alias("timewindow"), F.col(key), "power")
 
 
+def windows_beside(readings: DataFrame, stored: DataFrame, size="15 seconds", slide="1 second") -> DataFrame:
+    """Sliding sums of the readings beside the ``stored`` rows of the same windows: (timewindow, city_id, summed, other stored columns).
+
+    ``stored`` has one row per window and city, with numbers, times or booleans only; a side without a row gives nulls.  Its rows
+    go to the task of their city together with the slide sums.  So both sides meet there, and no window is shuffled.
+    The number of tasks follows the input, so the windows of each fit in memory.
+    """
+    _, slide_us, steps = window_steps(size, slide)
+    others = [c for c in stored.columns if c not in schemas.WINDOW_KEY]
+    slot, time = F.col("slot"), F.unix_micros("timewindow")
+    slides = (readings.groupBy("city_id", floor_div(F.unix_micros("ts"), slide_us).alias("slot")).agg(F.sum("value").alias("v"))
+              .select("city_id", ((slot + 1) * slide_us).alias("first"), ((slot + steps) * slide_us).alias("last"), "v"))
+    both = slides.unionByName(stored.select("city_id", time.alias("first"), time.alias("last"), *others), allowMissingColumns=True)
+    tasks = max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                (readings.count() + stored.count() // steps) // TASK_SLIDES)
+    return (both.repartition(tasks, "city_id").select("city_id", "v", *others, F.explode(F.sequence("first", "last", F.lit(slide_us))).alias("end"))
+            .groupBy("city_id", "end").agg(F.sum("v").alias("summed"), *[F.max(c).alias(c) for c in others])
+            .select(F.timestamp_micros("end").alias("timewindow"), "city_id", "summed", *others))
+
+
 def tumbling_power(readings: DataFrame, size="60 seconds", key: str = "city_id",
                    ts: str = "ts", value: str = "value") -> DataFrame:
     """Sum and count per key and non-overlapping interval labelled by its end."""

@@ -92,12 +92,20 @@ def backfill_store(spark: SparkSession, base: str, store_path: str, first=None,
     if last is not None:
         messages = messages.where(F.col("timestamp") < as_timestamp(last))
         asked = asked & (F.col("timewindow") <= as_timestamp(last))
-    path = new_run_dir(spark, "recomputed_windows")
-    windows.enriched_windows(msg.decode_readings(messages), read_cities(spark, base)).where(asked).write.parquet(path)
-    recomputed = spark.read.parquet(path)
-    window_store.write_by_time(store.backfill_rows(recomputed, window_store.read_store(spark, store_path)), store_path)
-    return store.upsert_by_key(window_store.read_store(spark, store_path)).join(
-        recomputed.select(*schemas.WINDOW_KEY), schemas.WINDOW_KEY, "left_semi").select(*schemas.STORED_COLUMNS)
+    stored, path = window_store.read_store(spark, store_path), new_run_dir(spark, "recomputed_windows")
+    readings = msg.stored_readings(messages, new_run_dir(spark, "decoded_readings"))
+    store.backfill_rows(readings, read_cities(spark, base), stored).where(asked).write.parquet(path)
+    current, new = spark.read.parquet(path), F.col("batch_id").isNull()
+    if current.where(new).isEmpty():
+        return current
+    # the new rows share stamps above all stored ones, so they win the upsert
+    moment, batch = stored.agg(F.unix_micros(F.max("written_at")) + 1000, F.max("batch_id") + 1).first()
+    if moment is None:
+        moment = current.agg(F.unix_micros(F.max("timewindow"))).first()[0]
+    stamps = {"written_at": F.coalesce("written_at", F.timestamp_micros(F.lit(moment))),
+              "batch_id": F.coalesce("batch_id", F.lit(batch or 0).cast("long"))}
+    window_store.write_by_time(current.where(new).withColumns(stamps), store_path, batch or 0)
+    return current.withColumns(stamps)
 
 
 def backfill_windows(spark: SparkSession, base: str) -> DataFrame:

@@ -89,6 +89,12 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     return readings_of(message_identities(messages))
 
 
+def stored_readings(messages: DataFrame, path: str) -> DataFrame:
+    """Time, city and value of the readings, written to ``path`` so that several uses decode the messages once."""
+    decode_readings(messages).select("ts", "city_id", "value").write.parquet(path)
+    return messages.sparkSession.read.parquet(path)
+
+
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become readings, once per identity, with a reason."""
     return rejects_of(message_identities(messages))

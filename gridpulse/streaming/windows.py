@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.functions.timeutil import floor_div, to_micros
-from gridpulse.operators.windows import attach_attributes, window_steps, window_sums
+from gridpulse.operators.windows import TASK_SLIDES, attach_attributes, window_steps, window_sums
 from gridpulse.sources import window_store
 from gridpulse.streaming.ingest import classified_stream, with_trigger, write_rejects
 from gridpulse.streaming.seen import SeenOffsets
 from gridpulse.sources.versions import Versions
 
 OPEN = "city_id long, slot long, value double, newest long"
-#: Slide sums whose windows one task makes, about.
-TASK_SLIDES = 100_000
 
 
 class ClosedWindows:

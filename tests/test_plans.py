@@ -2,9 +2,9 @@
 
 import pytest
 
-from gridpulse.operators import lookups, windows
+from gridpulse.operators import lookups, store, windows
 from gridpulse.plans import analytics, lookups as lookup_jobs, readings
-from gridpulse.sources.tables import read_power_windows
+from gridpulse.sources.tables import read_cities, read_power_windows
 
 
 def plan_text(df):
@@ -48,3 +48,10 @@ def test_windows_are_not_shuffled(spark):
     sums = spark.createDataFrame([(1, 5, 2.0)], "city_id long, slot long, v double")
     plan = plan_text(windows.window_sums(sums, "city_id", 15))
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_backfilled_windows_are_not_shuffled(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    made = store.backfill_rows(readings.decode_readings(spark, base), read_cities(spark, base), read_power_windows(spark, base))
+    plan = plan_text(made)
+    assert "Exchange" not in plan[:plan.index("Generate explode")].replace("BroadcastExchange", "")
