@@ -210,19 +210,18 @@ def fuller_summaries(archived: DataFrame, new: DataFrame) -> DataFrame:
             .select("city_id", "minute", "s.windows", *[f"s.{c}" for c in rest]))
 
 
-def reconcile_windows(readings: DataFrame, recomputed: DataFrame, writes: DataFrame, size="15 seconds") -> DataFrame:
-    """Windows whose stored power differs from the ``recomputed`` one, or that only one side has.
+def reconcile_windows(readings: DataFrame, cities: DataFrame, writes: DataFrame, size="15 seconds") -> DataFrame:
+    """Windows whose stored power differs from that of the ``readings`` of known ``cities``, or that only one side has.
 
     Only windows that lie wholly between the first and the last of the ``readings`` are compared.
     """
     span = readings.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     first, last = span.select("first").scalar(), span.select("last").scalar()
-    power = lambda rows, own: rows.select(*schemas.WINDOW_KEY, *[
-        F.col("power").alias(c) if c == own else F.lit(None).cast("double").alias(c) for c in ("stored_power", "recomputed_power")])
-    sides = power(upsert_by_key(writes.select(*schemas.WINDOW_KEY, "power", "written_at", "batch_id")), "stored_power") \
-        .unionByName(power(recomputed, "recomputed_power"))
+    current = upsert_by_key(writes.select(*schemas.WINDOW_KEY, "power", "written_at", "batch_id")) \
+        .select(*schemas.WINDOW_KEY, F.col("power").alias("stored_power"))
+    known = readings.join(cities.select("city_id"), "city_id", "left_semi")
     stored, found = F.col("stored_power"), F.col("recomputed_power")
     problem = F.when(stored.isNull(), "missing").when(found.isNull(), "unfounded").when(F.abs(stored - found) > 0.005, "differs")
-    return (sides.where((before(F.col("timewindow"), size) >= first) & (F.col("timewindow") <= last))
-            .groupBy(*schemas.WINDOW_KEY).agg(F.max("stored_power").alias("stored_power"), F.max("recomputed_power").alias("recomputed_power"))
+    return (windows_beside(known, current, size).where((before(F.col("timewindow"), size) >= first) & (F.col("timewindow") <= last))
+            .select(*schemas.WINDOW_KEY, "stored_power", F.col("summed").alias("recomputed_power"))
             .withColumn("problem", problem).where("problem is not null"))

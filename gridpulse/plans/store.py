@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
 from gridpulse.functions.timeutil import as_timestamp, before
-from gridpulse.operators import store, windows
+from gridpulse.operators import store
 from gridpulse.sources import messages as msg
 from gridpulse.sources import window_store
 from gridpulse.sources.tables import read_cities, read_messages, read_power_windows, read_window_marks
@@ -119,11 +119,8 @@ def reconcile_windows(spark: SparkSession, base: str, store_path: str | None = N
     """Compares the stored window table, or the by-time table at ``store_path``, with sums of the raw messages."""
     writes = window_store.read_store(spark, store_path) if store_path else _writes(spark, base)
     use_utc(spark)
-    path = new_run_dir(spark, "decoded_readings")  # decoded once, read for the sums and for their time span
-    msg.decode_readings(read_messages(spark, base)).select("ts", "city_id", "value").write.parquet(path)
-    readings = spark.read.parquet(path)
-    recomputed = windows.enriched_windows(readings, read_cities(spark, base))
-    return store.reconcile_windows(readings, recomputed, writes)
+    readings = msg.stored_readings(read_messages(spark, base), new_run_dir(spark, "decoded_readings"))
+    return store.reconcile_windows(readings, read_cities(spark, base), writes)
 
 
 def archive_windows(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from gridpulse.operators import lookups, store, windows
-from gridpulse.plans import analytics, lookups as lookup_jobs, readings
+from gridpulse.plans import analytics, lookups as lookup_jobs, readings, store as store_jobs
 from gridpulse.sources.tables import read_cities, read_power_windows
 
 
@@ -55,3 +55,8 @@ def test_backfilled_windows_are_not_shuffled(spark, data_root):
     made = store.backfill_rows(readings.decode_readings(spark, base), read_cities(spark, base), read_power_windows(spark, base))
     plan = plan_text(made)
     assert "Exchange" not in plan[:plan.index("Generate explode")].replace("BroadcastExchange", "")
+
+
+def test_reconciled_windows_are_not_shuffled(spark, data_root):
+    plan = plan_text(store_jobs.reconcile_windows(spark, f"{data_root}/sf0.001"))
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(timewindow")
