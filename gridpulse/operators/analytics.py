@@ -204,8 +204,9 @@ def forecast_city_power(current: DataFrame, history: int = 60, horizon: int = 5,
     future window: city_id, timewindow, predicted_power, points.
     """
     newest = Window.partitionBy("city_id").orderBy(F.desc("timewindow"))
-    recent = current.select("city_id", "timewindow", "power", F.row_number().over(newest).alias("rank"),
-                            F.first("timewindow").over(newest).alias("last")).where(F.col("rank") <= history)
+    # ranked alone, the rows beyond ``history`` are left out before the shuffle
+    recent = current.select("city_id", "timewindow", "power", F.row_number().over(newest).alias("rank")).where(F.col("rank") <= history) \
+        .withColumn("last", F.max("timewindow").over(Window.partitionBy("city_id")))
     # seconds since the newest window: large times would cost the fit its precision
     x = (F.unix_micros("timewindow") - F.unix_micros("last")) / F.lit(1_000_000.0)
     fit = recent.groupBy("city_id").agg(

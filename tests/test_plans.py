@@ -60,3 +60,8 @@ def test_backfilled_windows_are_not_shuffled(spark, data_root):
 def test_reconciled_windows_are_not_shuffled(spark, data_root):
     plan = plan_text(store_jobs.reconcile_windows(spark, f"{data_root}/sf0.001"))
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(timewindow")
+
+
+def test_forecasts_shuffle_only_the_newest_rows(spark, data_root):
+    plan = plan_text(analytics.forecast_city_power(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
