@@ -21,8 +21,8 @@ from gridpulse import schemas
 
 # Variant types that hold a whole number written without fraction or exponent.
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-# Variant types of any JSON number.
-NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant types of any JSON number, but for decimals, whose names go on with their precision.
+NUMBER_TYPES = [*INTEGRAL_TYPES, "FLOAT", "DOUBLE"]
 
 # Reasons a message cannot become a reading, in the order they are tested.
 REJECT_REASONS = ["null_value", "not_json", "bad_id", "bad_reading"]
@@ -55,7 +55,7 @@ def _type_ok(kind: Column, data_type: T.DataType) -> Column:
     elif isinstance(data_type, (T.IntegerType, T.LongType)):
         ok = kind.isin(INTEGRAL_TYPES)
     else:
-        ok = kind.rlike(NUMBER_PATTERN)
+        ok = kind.startswith("DECIMAL") | kind.isin(NUMBER_TYPES)
     return F.coalesce(ok, F.lit(False))
 
 

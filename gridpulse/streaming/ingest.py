@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.functions.payload import decode_payloads
-from gridpulse.streaming.seen import SeenOffsets
+from gridpulse.streaming.seen import SeenOffsets, one_of_each
 from gridpulse.sources.versions import exists
 
 
-def classified_stream(messages: DataFrame) -> DataFrame:
-    """Streaming messages with their decoding (stateless, per row)."""
+def classified(messages: DataFrame) -> DataFrame:
+    """Messages with their decoding, row by row."""
     base = messages.select(*schemas.MESSAGE_ID, F.col("timestamp").alias("ts"), "value")
     decoded = decode_payloads(base, "value")
     return decoded.select(
@@ -29,17 +29,18 @@ def _append(rows: DataFrame, batch_id: int, table: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
 
 
-def _once(messages: DataFrame, root: str, write, trigger: str | None):
-    """Starts a query that hands each message once to ``write``, with the id of its micro-batch."""
+def _once(messages: DataFrame, root: str, write, trigger: str | None, decode=lambda rows: rows):
+    """Starts a query that hands each message once, as ``decode`` makes it, to ``write``, with the id of its micro-batch."""
     seen = SeenOffsets(messages.sparkSession, f"{root}/seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = seen.unseen(batch, batch_id).persist()
+        distinct = one_of_each(batch, decode).persist()
         try:
+            rows = seen.unseen(distinct, batch_id, copies=False)
             write(rows, batch_id)
             seen.add(rows, batch_id)  # last, so that a batch stopped before this is handled again as a whole
         finally:
-            rows.unpersist()
+            distinct.unpersist()
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     return with_trigger(writer, trigger).start()
@@ -62,7 +63,7 @@ def run_ingest(spark: SparkSession, messages: DataFrame, root: str, trigger: str
         write_rejects(rows, batch_id, f"{root}/quarantine")
         _append(rows.where(F.col("reason").isNull()).select(*schemas.READING_COLUMNS), batch_id, f"{root}/readings")
 
-    return _once(classified_stream(messages), root, write, trigger)
+    return _once(messages, root, write, trigger, classified)
 
 
 def read_readings_table(spark: SparkSession, root: str) -> DataFrame:

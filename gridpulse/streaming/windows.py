@@ -15,8 +15,8 @@ from gridpulse import schemas
 from gridpulse.functions.timeutil import floor_div, to_micros
 from gridpulse.operators.windows import TASK_SLIDES, attach_attributes, window_steps, window_sums
 from gridpulse.sources import window_store
-from gridpulse.streaming.ingest import classified_stream, with_trigger, write_rejects
-from gridpulse.streaming.seen import SeenOffsets
+from gridpulse.streaming.ingest import classified, with_trigger, write_rejects
+from gridpulse.streaming.seen import SeenOffsets, one_of_each
 from gridpulse.sources.versions import Versions
 
 OPEN = "city_id long, slot long, value double, newest long"
@@ -72,8 +72,8 @@ class OpenWindows:
         windows = ClosedWindows(sums, self.steps, self.slide, last(before), last(newest))
         needed = sums.where(F.lit(True) if newest is None else F.col("slot") + self.steps > last(newest)) \
             .withColumn("newest", F.lit(newest).cast("long"))
-        watermark = carried.sparkSession.createDataFrame([(None, None, None, newest)], OPEN)
-        return windows, needed.unionByName(watermark).withColumn("block", F.lit(0).cast("long"))
+        watermark = carried.sparkSession.range(1).select(F.lit(newest).cast("long").alias("newest"))
+        return windows, needed.unionByName(watermark, allowMissingColumns=True).withColumn("block", F.lit(0).cast("long"))
 
     def keep(self, state: DataFrame, batch_id: int) -> None:
         """Stores what the next micro-batch needs; call this when the closed windows are written."""
@@ -112,25 +112,27 @@ def run_windows(spark: SparkSession, messages: DataFrame, root: str, write, size
     """
     seen = SeenOffsets(spark, f"{root}/seen")
     windows = OpenWindows(spark, f"{root}/open", size, slide, delay)
-    stream = classified_stream(messages).select(*schemas.MESSAGE_ID, "ts", "city_id", "value", "reason", "raw")
-    if clock is not None:
-        stream = stream.unionByName(clock, allowMissingColumns=True)
+    stream = messages
+    if clock is not None:  # a heartbeat has no topic, and its time for an offset, so that no two are taken for copies
+        beats = clock.select(F.col("ts").alias("timestamp"), F.unix_micros("ts").alias("offset"))
+        stream = stream.unionByName(beats, allowMissingColumns=True)
+    decode = lambda rows: classified(rows).select(*schemas.MESSAGE_ID, "ts", "city_id", "value", "reason", "raw")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # else every use decodes the messages again
-        rows = seen.unseen(batch.where(F.col("topic").isNotNull()), batch_id).persist()
+        distinct = one_of_each(batch, decode).persist()
         try:
-            readings = rows.where(F.col("reason").isNull())
-            times = readings.select("ts").unionByName(batch.where(F.col("topic").isNull()).select("ts"))
+            rows = seen.unseen(distinct, batch_id, copies=False)
+            arrived = rows.where(F.col("topic").isNotNull())
+            readings = arrived.where(F.col("reason").isNull())
+            times = rows.where(F.col("topic").isNull() | F.col("reason").isNull()).select("ts")
             closed, state = windows.close(readings, times, batch_id)
-            write_rejects(rows, batch_id, f"{root}/quarantine")
+            write_rejects(arrived, batch_id, f"{root}/quarantine")
             write(closed, batch_id)
             windows.keep(state, batch_id)
-            seen.add(rows, batch_id)
+            seen.add(arrived, batch_id)
         finally:
             windows.release()
-            rows.unpersist()
-            batch.unpersist()
+            distinct.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     return with_trigger(writer, trigger).start()

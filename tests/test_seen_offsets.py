@@ -64,3 +64,19 @@ def test_a_first_batch_is_shuffled_once(spark):
     fresh = SeenOffsets(spark, f"{tempfile.mkdtemp()}/seen").unseen(messages, 0)
     assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert fresh.count() == 1
+
+
+def test_full_stretches_of_offsets_become_one_range(spark):
+    offsets = [o for o in range(-64, 200) if o != 70]
+    ranges = seen.offset_ranges(batch_of(spark, [(0, o) for o in offsets]))
+    got = sorted((r["first"], r["last"]) for r in ranges.collect())
+    assert [o for first, last in got for o in range(first, last + 1)] == offsets
+    assert {(-64, -1), (0, 63), (128, 191)} <= set(got)
+
+
+def test_messages_are_shuffled_once_before_decoding(spark):
+    messages = spark.createDataFrame([("t", 0, 5, "a"), ("t", 0, 5, "a"), ("t", 0, 6, "b")], "topic string, partition int, offset long, value string")
+    rows = seen.one_of_each(messages, lambda m: m.withColumn("value", F.upper("value")))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("upper") < plan.index("Exchange")
+    assert sorted(r.value for r in rows.collect()) == ["A", "B"]
