@@ -15,10 +15,31 @@ USUAL_ROWS = 60
 FACTOR, MARGIN = 2, 0.0001
 BLOCKS = 8
 
+#: Factors of ``USUAL_ROWS``, by which sums of ever more rows are made of each other.
+STEPS = (4, 3, 5)
+
 ALERT = "city_id long, raised_at timestamp, last timestamp, peak_power double, windows long"
 RECENT = "city_id long, timewindow timestamp, power double, alert struct<raised_at:timestamp,peak_power:double,windows:long>"
 
 
+def with_usual(rows: DataFrame) -> DataFrame:
+    """Adds ``usual``, the mean power of the city's ``USUAL_ROWS`` rows before a row, or null if there are fewer, and ``age``.
+
+    ``age`` is 1 for a city's newest row, ``USUAL_ROWS`` for the other rows among its newest ones, and greater for the rest.
+    The sum of 60 rows is made of five sums of 12, these of three sums of 4, so that no row is added 60 times.
+    """
+    order = Window.partitionBy("city_id").orderBy("timewindow")
+    total, width = F.lag("power", 1).over(order), 1
+    rows = rows.withColumns({"usual": total, "age": F.when(F.lead("timewindow", 1).over(order).isNull(), 1)
+                             .when(F.lead("timewindow", USUAL_ROWS).over(order).isNull(), USUAL_ROWS).otherwise(USUAL_ROWS + 1)})
+    for step in STEPS:
+        total = F.col("usual")
+        for i in range(1, step):
+            total = total + F.lag("usual", i * width).over(order)
+        rows, width = rows.withColumn("usual", total), width * step
+    return rows.withColumn("usual", F.col("usual") / width)
+
+
 class AlertWriter:
     """Judges each micro-batch's closed windows and stores the alerts that they raise or prolong.
 
@@ -34,12 +55,12 @@ class AlertWriter:
         closed = closed.rows() if isinstance(closed, ClosedWindows) else closed
         carried = self.recent.before(batch_id, list(range(BLOCKS))).drop("block").withColumn("new", F.lit(False))
         rows = carried.unionByName(closed.withColumn("new", F.lit(True)), allowMissingColumns=True)
-        city = Window.partitionBy("city_id")
-        earlier = city.orderBy("timewindow").rowsBetween(-USUAL_ROWS, -1)
-        high = (F.count("power").over(earlier) == USUAL_ROWS) & (F.col("power") > FACTOR * F.avg("power").over(earlier) + MARGIN)
-        judged = rows.withColumns({"high": F.col("new") & high, "age": F.row_number().over(city.orderBy(F.desc("timewindow")))}).persist()
+        judged = with_usual(rows)
+        high = F.col("new") & (F.col("power") > FACTOR * F.col("usual") + MARGIN)
+        # of the windows, only the high ones and each city's newest are kept, so memory doesn't grow with their number
+        judged = judged.withColumn("high", F.coalesce(high, F.lit(False))).drop("usual").where(f"high or alert is not null or age <= {USUAL_ROWS}").persist()
         try:
-            place = F.row_number().over(city.orderBy("timewindow"))
+            place = F.row_number().over(Window.partitionBy("city_id").orderBy("timewindow"))
             alerts = (judged.where("high or alert is not null")
                       .withColumn("run", F.unix_micros("timewindow") - place * self.slide)
                       .groupBy("city_id", "run").agg(

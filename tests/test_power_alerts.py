@@ -1,8 +1,11 @@
 """Alerts are raised while they last, and a stop neither splits nor repeats them."""
 
 import datetime as dt
+import math
 
-from gridpulse.streaming.alerts import AlertWriter
+import pytest
+
+from gridpulse.streaming.alerts import STEPS, USUAL_ROWS, AlertWriter, with_usual
 
 START = dt.datetime(2026, 11, 4, 6)
 
@@ -31,3 +34,14 @@ def test_batches_agree_with_one_run(spark, tmp_path):
         if batch == 1:
             assert alerts(spark, parts) == [(90, 91, 6.0, 2)]  # reported before it is over
     assert alerts(spark, parts) == alerts(spark, whole) == [(90, 93, 6.0, 4), (95, 95, 7.0, 1), (97, 97, 7.0, 1)]
+
+
+def test_usual_power_is_the_mean_of_the_rows_before(spark):
+    power = [float(i * i % 97) for i in range(130)]
+    rows = with_usual(windows(spark, power))
+    got = rows.orderBy("timewindow").collect()
+    assert [r.usual for r in got[:USUAL_ROWS]] == [None] * USUAL_ROWS
+    assert [r.usual for r in got[USUAL_ROWS:]] == pytest.approx([sum(power[i - USUAL_ROWS:i]) / USUAL_ROWS for i in range(USUAL_ROWS, len(power))])
+    assert [r.age for r in got] == [USUAL_ROWS + 1] * 70 + [USUAL_ROWS] * 59 + [1]
+    assert math.prod(STEPS) == USUAL_ROWS
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1  # every step works on the same order
