@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse import schemas
 from gridpulse.config import new_run_dir, use_utc
-from gridpulse.sources.messages import decode_readings
+from gridpulse.sources.messages import newest_reading_ms
 from gridpulse.sources.tables import read_cities, read_messages, table_path
 from gridpulse.streaming import alerts, ingest, state, windows
 from gridpulse.streaming.sources import message_stream
@@ -53,7 +53,7 @@ def stream_window_heartbeat(spark: SparkSession, base: str) -> DataFrame:
     The clock starts at the newest reading and runs until it has closed all windows.
     """
     messages = _messages(spark, base)
-    newest = decode_readings(read_messages(spark, base)).agg(F.unix_millis(F.max("ts"))).first()[0]
+    newest = newest_reading_ms(read_messages(spark, base))
     run = new_run_dir(spark, "stream_window_heartbeat")
     query = windows.run_power_window_job(spark, messages, read_cities(spark, base), run,
                                          clock=windows.replayed_clock(spark, newest or 0))

@@ -89,6 +89,21 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     return readings_of(message_identities(messages))
 
 
+def newest_reading_ms(messages: DataFrame) -> int | None:
+    """The time of the newest reading in epoch milliseconds; null without readings.
+
+    Only the newest minute is decoded, unless no message in it is a reading.
+    """
+    def newest(some: DataFrame) -> int | None:
+        return classify_messages(some).where(F.col("reason").isNull()).agg(F.unix_millis(F.max("ts"))).first()[0]
+
+    last = messages.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    if last is None:
+        return None
+    recent = newest(messages.where(F.col("timestamp") > F.timestamp_micros(F.lit(last - 60_000_000))))
+    return newest(messages) if recent is None else recent
+
+
 def stored_readings(messages: DataFrame, path: str) -> DataFrame:
     """Time, city and value of the readings, written to ``path`` so that several uses decode the messages once."""
     decode_readings(messages).select("ts", "city_id", "value").write.parquet(path)

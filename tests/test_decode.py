@@ -84,3 +84,14 @@ def test_payloads_are_not_sorted_before_copies_are_brought_together(spark, data_
     found = msg.dedup_messages(spark.read.parquet(f"{data_root}/sf0.001/meter_messages.parquet"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_newest_reading_may_be_older_than_the_newest_minute(spark):
+    reading, broken = '{"id":1,"powerConsumptionDiff":1}', "{"
+    made = lambda *timed: spark.createDataFrame([(None, p.encode(), "t", 0, i, TS + dt.timedelta(seconds=s), 0) for i, (s, p) in enumerate(timed)],
+                                                messages(spark, [None]).schema)
+    start = int(TS.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert msg.newest_reading_ms(made((0, reading), (40, reading), (50, broken))) == start + 40_000
+    assert msg.newest_reading_ms(made((0, reading), (300, broken))) == start
+    assert msg.newest_reading_ms(made((0, broken))) is None
+    assert msg.newest_reading_ms(messages(spark, [])) is None
